@@ -53,12 +53,15 @@ def add_targets(df: DataFrame) -> DataFrame:
     })
 
 
-def _finish(df: DataFrame) -> DataFrame:
-    return add_targets(df).select(*CONFORMED_COLUMNS)
+def _finish(df: DataFrame, extra=()) -> DataFrame:
+    return add_targets(df).select(*CONFORMED_COLUMNS, *extra)
 
 
-def conform_acled(raw: DataFrame) -> DataFrame:
-    """ACLED-style reports onto the event schema; undated rows are dropped."""
+def conform_acled(raw: DataFrame, extra: list[str] | tuple = ()) -> DataFrame:
+    """ACLED-style reports onto the event schema; undated rows are dropped.
+
+    ``extra`` names raw columns carried through unchanged (such as admin1).
+    """
     text = join_parts("event_type", "sub_event_type", "notes")
     attack = (F.col("event_type").isin(ATTACK_EVENT_TYPES)
               | F.col("sub_event_type").isin(ATTACK_SUB_EVENT_TYPES))
@@ -81,8 +84,9 @@ def conform_acled(raw: DataFrame) -> DataFrame:
         F.col("source_scale").alias("confidence"),
         F.col("source").alias("source_url"),
         text.alias("text"),
+        *extra,
     ).filter(F.col("event_date").isNotNull())
-    return _finish(df)
+    return _finish(df, extra)
 
 
 def conform_strike_log(raw: DataFrame) -> DataFrame:

@@ -115,8 +115,10 @@ _CONFORMED_SELECT = ("event_id, event_date, source, country, region, location, l
                      "event_type, sub_event_type, civilian_targeting, attack_like_event, fatalities, target_msi, "
                      "has_fatalities, confidence, source_url, text")
 
-CONFORMED_ACLED_SQL = f"""
-SELECT {_CONFORMED_SELECT} FROM (SELECT {_TARGETS} FROM (
+def conformed_acled_sql(extra: str = "") -> str:
+    """Reference SQL of the conformed ACLED rows; ``extra`` adds raw columns such as ', admin1'."""
+    return f"""
+SELECT {_CONFORMED_SELECT}{extra} FROM (SELECT {_TARGETS} FROM (
   SELECT event_id_cnty AS event_id, {duck.acled_date('event_date')} AS event_date, 'acled' AS source,
     coalesce(country, '') AS country, {duck.region_from_stem(duck.stem('source_file'))} AS region,
     coalesce(location, '') AS location, CAST(latitude AS DOUBLE) AS latitude, CAST(longitude AS DOUBLE) AS longitude,
@@ -124,10 +126,13 @@ SELECT {_CONFORMED_SELECT} FROM (SELECT {_TARGETS} FROM (
     coalesce(sub_event_type, '') AS sub_event_type, coalesce(civilian_targeting, '') AS civilian_targeting,
     CAST(CASE WHEN {_ACLED_ATTACK} THEN 1 ELSE 0 END AS INTEGER) AS attack_like_event,
     {duck.number('fatalities')} AS fatalities, source_scale AS confidence, source AS source_url,
-    concat_ws(' ', coalesce(event_type, ''), coalesce(sub_event_type, ''), coalesce(notes, '')) AS text
+    concat_ws(' ', coalesce(event_type, ''), coalesce(sub_event_type, ''), coalesce(notes, '')) AS text{extra}
   FROM acled_events) WHERE event_date IS NOT NULL)
 """
 
+
+CONFORMED_ACLED_SQL = conformed_acled_sql()
+
 _STRIKE_TEXT = "concat_ws(' ', coalesce(Strike_Type, ''), coalesce(Target_Description, ''), coalesce(Escalation_Context, ''))"
 
 CONFORMED_STRIKE_LOG_SQL = f"""
