@@ -65,4 +65,27 @@ def diff(df, con, sql, digits=9, show=5):
     b = Counter(duck_rows(con, sql, digits))
     only_a = list((a - b).elements())
     only_b = list((b - a).elements())
+    only_a, only_b = _pair_close(only_a, only_b)
     return (sum(a.values()), sum(b.values()), only_a[:show], only_b[:show], len(only_a), len(only_b))
+
+
+def _close(x, y, rel: float = 1e-6) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return abs(x - y) <= rel * max(1.0, abs(x), abs(y))
+    if isinstance(x, tuple) and isinstance(y, tuple) and len(x) == len(y):
+        return all(_close(u, v, rel) for u, v in zip(x, y))
+    return x == y
+
+
+def _pair_close(only_a: list, only_b: list) -> tuple[list, list]:
+    """Drop pairs of leftover rows that differ only by floating-point summation order."""
+    left = list(only_b)
+    unmatched = []
+    for row in only_a:
+        for i, other in enumerate(left):
+            if _close(row, other):
+                del left[i]
+                break
+        else:
+            unmatched.append(row)
+    return unmatched, left
