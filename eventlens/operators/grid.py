@@ -53,12 +53,15 @@ def acled_grid(conformed_with_admin1: DataFrame) -> DataFrame:
 
 
 def ucdp_grid(raw: DataFrame) -> DataFrame:
-    """Best fatality estimates and distinct ids by start date and cell of a UCDP-style table."""
+    """Best fatality estimates and distinct ids by start date and cell of a UCDP-style table.
+
+    Unreadable estimates count as 0; NULL days and cells form their own groups.
+    """
     df = raw.select(
-        F.col("date_start").cast("date").alias("event_date"),
-        cell_half_even(F.col("latitude").cast("double")).alias("lat_bin"),
-        cell_half_even(F.col("longitude").cast("double")).alias("lon_bin"),
-        F.coalesce(F.col("best").cast("double"), F.lit(0.0)).alias("best"), "id")
+        F.col("date_start").try_cast("date").alias("event_date"),
+        cell_half_even(F.col("latitude").try_cast("double")).alias("lat_bin"),
+        cell_half_even(F.col("longitude").try_cast("double")).alias("lon_bin"),
+        F.coalesce(F.col("best").try_cast("double"), F.lit(0.0)).alias("best"), "id")
     return df.groupBy(*GRID_KEYS).agg(F.sum("best").alias("ucdp_best"),
                                       F.count_distinct("id").alias("ucdp_events"))
 

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from eventlens.plans import daily, evaluate, events, features, feed, profile
+from eventlens.plans import daily, evaluate, events, features, feed, landing, profile
 from tests.compare import diff, duck_connection
 
 CASES = [
@@ -70,6 +70,7 @@ CASES = [
     (feed.latest_threat_level, feed.LATEST_THREAT_LEVEL_SQL),
     (feed.extract_actors, feed.EXTRACT_ACTORS_SQL),
     (feed.build_keywords, feed.BUILD_KEYWORDS_SQL),
+    (landing.sanitize_column_names, landing.COLUMN_NAMES_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
