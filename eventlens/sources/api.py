@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, DataType, DoubleType, MapType, StringType, StructField,
                                StructType)
 
+from eventlens.sources.files import flat_columns
+
 
 def unpack_pages(pages: DataFrame, record_schema: StructType, body_col: str = "body", rows_field: str = "data",
                  ok_field: str | None = "success", ok_required: bool = False,
@@ -79,19 +81,6 @@ MAP_TABLES = {"strikes": "map_strikes", "missiles": "map_missiles", "targets": "
               "actorMeta": "map_actor_meta"}
 
 
-def _flatten(df: DataFrame, prefix: str, dtype: StructType, sep: str = ".") -> list:
-    """Columns of a struct with nested structs spread out as ``a.b`` names; arrays stay whole."""
-    cols = []
-    for f in dtype.fields:
-        path = f"{prefix}.`{f.name}`"
-        if isinstance(f.dataType, StructType):
-            inner = _flatten(df, path, f.dataType, sep)
-            cols += [(c, f"{f.name}{sep}{name}") for c, name in inner]
-        else:
-            cols.append((F.col(path), f.name))
-    return cols
-
-
 def split_map_payload(payloads: DataFrame, body_col: str = "body", key_col: str = "payload_id",
                       schemas: dict[str, DataType] | None = None) -> dict[str, DataFrame]:
     """Split map payload documents into one table per list plus an actor table.
@@ -110,10 +99,10 @@ def split_map_payload(payloads: DataFrame, body_col: str = "body", key_col: str
     for name, element in schemas.items():
         if isinstance(element, MapType):
             rows = parsed.select(key_col, F.explode(F.col(f"_p.`{name}`")).alias("actor_id", "_e"))
-            inner = _flatten(rows, "_e", element.valueType)
+            inner = flat_columns("_e", element.valueType)
             out[MAP_TABLES.get(name, name)] = rows.select(key_col, "actor_id", *[c.alias(n) for c, n in inner])
         else:
             rows = parsed.select(key_col, F.explode(F.col(f"_p.`{name}`")).alias("_e"))
-            inner = _flatten(rows, "_e", element)
+            inner = flat_columns("_e", element)
             out[MAP_TABLES.get(name, name)] = rows.select(key_col, *[c.alias(n) for c, n in inner])
     return out

@@ -71,6 +71,7 @@ CASES = [
     (feed.extract_actors, feed.EXTRACT_ACTORS_SQL),
     (feed.build_keywords, feed.BUILD_KEYWORDS_SQL),
     (landing.sanitize_column_names, landing.COLUMN_NAMES_SQL),
+    (landing.backfill_windows, landing.BACKFILL_WINDOWS_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
