@@ -6,8 +6,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest row count that is shipped whole to every task (a few tens of MB for the narrow tables joined here).
+BROADCAST_MAX_ROWS = 250_000
 
 
 def bounded_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
