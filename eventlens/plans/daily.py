@@ -52,8 +52,8 @@ def daily_panel(spark: SparkSession, root: str) -> DataFrame:
 def ingest_rss_items(spark: SparkSession, root: str) -> DataFrame:
     """Dated, urgency-scored articles of the period, also written as JSON lines per feed."""
     articles = rss_articles(spark, root)
-    store_table(articles, "rss_articles")
-    stored = read_stored(spark, "rss_articles")
+    store_table(articles, "rss_articles", scope=root)
+    stored = read_stored(spark, "rss_articles", scope=root)
     export_jsonl(stored, "rss_articles", partition_by=["feed"])
     return stored.select("link", "feed", "ts", "event_date", "title", "summary", "urgency_hits")
 
@@ -107,8 +107,8 @@ def casualties_daily(spark: SparkSession, root: str) -> DataFrame:
 def build_daily_panel(spark: SparkSession, root: str) -> DataFrame:
     """Build the panel, store it sorted by date and region, export it as CSV, and read it back."""
     panel = daily_panel(spark, root).orderBy("event_date", "region")
-    store_table(panel, "daily_panel")
-    stored = read_stored(spark, "daily_panel")
+    store_table(panel, "daily_panel", scope=root)
+    stored = read_stored(spark, "daily_panel", scope=root)
     export_csv(stored, "daily_panel", sort_by=["event_date", "region"])
     return stored
 

@@ -76,8 +76,8 @@ def conform_gdeltcloud_events(spark: SparkSession, root: str) -> DataFrame:
 def build_event_table(spark: SparkSession, root: str) -> DataFrame:
     """Build the event table, store it partitioned by month (replacing the old one), and read it back."""
     events = event_table(spark, root).withColumn("event_month", F.trunc("event_date", "month"))
-    store_table(events, "event_table", partition_by=["event_month"], sort_by=["event_date", "source", "event_id"])
-    return read_stored(spark, "event_table").select(*conform.EVENT_COLUMNS)
+    store_table(events, "event_table", partition_by=["event_month"], sort_by=["event_date", "source", "event_id"], scope=root)
+    return read_stored(spark, "event_table", scope=root).select(*conform.EVENT_COLUMNS)
 
 
 def tag_weapon_type(spark: SparkSession, root: str) -> DataFrame:

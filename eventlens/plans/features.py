@@ -119,14 +119,14 @@ def days_since_last_attack(spark: SparkSession, root: str) -> DataFrame:
 
 def build_model_features(spark: SparkSession, root: str) -> DataFrame:
     """Build the modelling table, store it partitioned by year, and read it back."""
-    store_table(model_table(spark, root), "model_features", partition_by=["year"], sort_by=["event_date", "row_key"])
-    return read_stored(spark, "model_features").select(*MODEL_TABLE_COLUMNS)
+    store_table(model_table(spark, root), "model_features", partition_by=["year"], sort_by=["event_date", "row_key"], scope=root)
+    return read_stored(spark, "model_features", scope=root).select(*MODEL_TABLE_COLUMNS)
 
 
 def stored_model_table(spark: SparkSession, root: str) -> DataFrame:
     """The stored modelling table, built first when it is not there yet."""
     try:
-        return read_stored(spark, "model_features").select(*MODEL_TABLE_COLUMNS)
+        return read_stored(spark, "model_features", scope=root).select(*MODEL_TABLE_COLUMNS)
     except Exception:
         return build_model_features(spark, root)
 
@@ -135,8 +135,8 @@ def model_views(spark: SparkSession, root: str) -> DataFrame:
     """Store the structured, scores and text views; return the text view (the widest)."""
     table = build_model_features(spark, root)
     for view in MODEL_VIEWS:
-        store_table(model_view(table, view), f"model_view_{view}")
-    return read_stored(spark, "model_view_text")
+        store_table(model_view(table, view), f"model_view_{view}", scope=root)
+    return read_stored(spark, "model_view_text", scope=root)
 
 
 def split_temporal(spark: SparkSession, root: str) -> DataFrame:

@@ -76,8 +76,8 @@ def feed_gdeltcloud(spark: SparkSession, root: str) -> DataFrame:
 def export_event_feed(spark: SparkSession, root: str) -> DataFrame:
     """Rank the feed, store the top records, write them as one JSON array and a map page, and read them back."""
     top = top_feed(spark, root)
-    store_table(top, "event_feed")
-    stored = read_stored(spark, "event_feed")
+    store_table(top, "event_feed", scope=root)
+    stored = read_stored(spark, "event_feed", scope=root)
     export_json_array(stored.select("rank", *feed.FEED_COLUMNS, *feed.NESTED_COLUMNS), "event_feed.json",
                       "rank", feed.FEED_SIZE)
     export_map_page(stored, "event_feed_map.html", "rank", feed.FEED_SIZE)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import periods
 from eventlens.plans.events import EVENT_COLUMNS_SQL, event_table
-from eventlens.session import output_path
+from eventlens.session import output_path, scope_of
 from eventlens.sources import landing
 from eventlens.sources.tables import FEED_TABLES, read_table
 
@@ -19,7 +19,7 @@ def sanitize_column_names(spark: SparkSession, root: str) -> DataFrame:
     per (table, column position) with the original and the cleaned name.
     """
     tables = {name: read_table(spark, root, name) for name in FEED_TABLES}
-    landing.land_tables(tables, output_path(spark, "landed"))
+    landing.land_tables(tables, output_path(spark, "landed", scope_of(root)))
     return landing.column_report(spark, {landing.table_name_for(n): df for n, df in tables.items()})
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import classify, evaluate, preprocess
 from eventlens.plans import features as feature_jobs
-from eventlens.session import cut_lineage, output_path
+from eventlens.session import cut_lineage, output_path, scope_of
 from eventlens.sources.sinks import read_stored, store_table
 
 CORE_NUMERIC = preprocess.NUMERIC_FEATURES
@@ -113,18 +113,18 @@ def train_fatality_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Fit the main L1 model, save it with its preprocessing, and store predictions, coefficients and metrics."""
     rows = classification_rows(spark, root)
     model, enc = _fit_main(_train(rows))
-    model.write().overwrite().save(output_path(spark, "models", "fatality_logistic"))
+    model.write().overwrite().save(output_path(spark, "models", scope_of(root), "fatality_logistic"))
     pred = classify.positive_probability(model.transform(_test(rows)), "fatality_probability")
     pred = pred.select("row_key", "event_id", "event_date", "source", F.col("label").alias("fatality_positive"),
                        "fatality_probability")
     pred = _predictions(pred, "fatality_probability")
-    store_table(pred, "fatality_predictions")
+    store_table(pred, "fatality_predictions", scope=root)
     coefs = spark.createDataFrame(classify.coefficients(model, enc), "feature string, coefficient double")
-    store_table(coefs, "fatality_coefficients")
-    stored = read_stored(spark, "fatality_predictions")
+    store_table(coefs, "fatality_coefficients", scope=root)
+    stored = read_stored(spark, "fatality_predictions", scope=root)
     metrics = evaluate.classification_metrics(
         stored.withColumn("by", F.lit("logistic")), label="fatality_positive", score="fatality_probability")
-    store_table(metrics, "fatality_metrics")
+    store_table(metrics, "fatality_metrics", scope=root)
     return stored
 
 
@@ -132,7 +132,7 @@ def score_events(spark: SparkSession, root: str) -> DataFrame:
     """Reload the saved classifier (fitting it first when absent) and score every attack-like modelling row."""
     from pyspark.ml import PipelineModel
 
-    path = output_path(spark, "models", "fatality_logistic")
+    path = output_path(spark, "models", scope_of(root), "fatality_logistic")
     try:
         model = PipelineModel.load(path)
     except Exception:
@@ -172,11 +172,11 @@ def logistic_sweep(spark: SparkSession, root: str) -> DataFrame:
                 coefs += [(variant, split_kind, f, v) for f, v in cs]
                 metrics.append((variant, split_kind, profile, c_value, penalty, weighted,
                                 sum(1 for _, v in cs if abs(v) > SELECTED_EPS)))
-    store_table(preds, "logistic_predictions")
-    stored = read_stored(spark, "logistic_predictions").withColumn(
+    store_table(preds, "logistic_predictions", scope=root)
+    stored = read_stored(spark, "logistic_predictions", scope=root).withColumn(
         "by", F.concat_ws("|", "variant", "split_kind"))
     coef_df = spark.createDataFrame(coefs, "variant string, split_kind string, feature string, coefficient double")
-    store_table(coef_df, "logistic_coefficients")
+    store_table(coef_df, "logistic_coefficients", scope=root)
     ident = spark.createDataFrame(metrics, "variant string, split_kind string, feature_profile string, "
                                            "c_value double, penalty string, weighted boolean, selected_features int")
     counts = evaluate.classification_metrics(stored, score="probability").select("by", "tn", "fp", "fn", "tp")
@@ -188,10 +188,10 @@ def logistic_sweep(spark: SparkSession, root: str) -> DataFrame:
 
 def _stored_coefficients(spark: SparkSession, root: str) -> DataFrame:
     try:
-        return read_stored(spark, "logistic_coefficients")
+        return read_stored(spark, "logistic_coefficients", scope=root)
     except Exception:
         logistic_sweep(spark, root).count()
-        return read_stored(spark, "logistic_coefficients")
+        return read_stored(spark, "logistic_coefficients", scope=root)
 
 
 def coefficient_report_of(coefs: DataFrame) -> DataFrame:
@@ -306,11 +306,11 @@ def compare_classifiers(spark: SparkSession, root: str) -> DataFrame:
                .unionByName(bp.select(F.lit("gaussian_nb").alias("model"), "row_key", "label",
                                       F.col("p1").alias("probability"))))
     stacked = _predictions(stacked).withColumnRenamed("label", "fatality_positive")
-    store_table(stacked, "classifier_predictions")
-    stored = read_stored(spark, "classifier_predictions")
+    store_table(stacked, "classifier_predictions", scope=root)
+    stored = read_stored(spark, "classifier_predictions", scope=root)
     metrics = evaluate.classification_metrics(stored.withColumnRenamed("model", "by"), label="fatality_positive",
                                               score="probability")
-    store_table(metrics, "classifier_metrics", partition_by=["by"])
+    store_table(metrics, "classifier_metrics", partition_by=["by"], scope=root)
     return stored.select("model", "row_key", "fatality_positive", "probability", "prediction_0_5")
 
 
@@ -404,18 +404,18 @@ def regression_ablation(spark: SparkSession, root: str) -> DataFrame:
                          "rmse", "mae", "r2", "mae_fatalities")
     # Eighteen rows: the ranking runs over a small table.
     out = out.withColumn("rank", F.row_number().over(Window.orderBy("rmse", "mae")).cast("int"))
-    store_table(out, "regression_ablation")
-    best = read_stored(spark, "regression_ablation").filter(F.col("algorithm") == "random_forest") \
+    store_table(out, "regression_ablation", scope=root)
+    best = read_stored(spark, "regression_ablation", scope=root).filter(F.col("algorithm") == "random_forest") \
         .orderBy("rmse", "mae").first()
     model, enc = forests[(best.dataset, best.source_variant)]
     imp = [(n, float(v)) for n, v in zip(enc.columns, model.stages[-1].featureImportances.toArray())]
-    store_table(spark.createDataFrame(imp, "feature string, importance double"), "forest_importance")
-    return read_stored(spark, "regression_ablation")
+    store_table(spark.createDataFrame(imp, "feature string, importance double"), "forest_importance", scope=root)
+    return read_stored(spark, "regression_ablation", scope=root)
 
 
 def _stored_ablation(spark: SparkSession, root: str) -> DataFrame:
     try:
-        return read_stored(spark, "regression_ablation")
+        return read_stored(spark, "regression_ablation", scope=root)
     except Exception:
         return regression_ablation(spark, root)
 
@@ -432,7 +432,7 @@ def metric_pivot_of(rows: DataFrame) -> DataFrame:
 
 def forest_importance(spark: SparkSession, root: str) -> DataFrame:
     _stored_ablation(spark, root)
-    imp = read_stored(spark, "forest_importance")
+    imp = read_stored(spark, "forest_importance", scope=root)
     # One row per encoded feature: the ranking runs over a small table.
     ranked = imp.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("importance").desc(), F.col("feature"))).cast("int"))

@@ -8,6 +8,7 @@ re-planned from measured sizes at run time.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -56,6 +57,11 @@ def output_root(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def scope_of(root: str) -> str:
+    """A short, stable folder name for results computed from the input folder ``root``."""
+    return "in-" + hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 

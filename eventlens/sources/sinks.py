@@ -7,18 +7,23 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.session import output_path
+from eventlens.session import output_path, scope_of
+
+
+def table_path(spark, name: str, scope: str | None = None) -> str:
+    """Folder of the stored table ``name``; ``scope`` (an input folder) keeps results of different inputs apart."""
+    return output_path(spark, "tables", *([scope_of(scope)] if scope else []), name)
 
 
 def store_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
-                sort_by: list[str] | None = None) -> str:
+                sort_by: list[str] | None = None, scope: str | None = None) -> str:
     """Write ``df`` as the stored table ``name``, replacing the previous copy.
 
     ``sort_by`` orders rows inside each written file (no global sort, so no
     single-task bottleneck); ``partition_by`` lays files out by column value
     so later filters prune whole folders.
     """
-    path = output_path(df.sparkSession, "tables", name)
+    path = table_path(df.sparkSession, name, scope)
     out = df
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
@@ -29,8 +34,8 @@ def store_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
     return path
 
 
-def read_stored(spark, name: str) -> DataFrame:
-    return spark.read.parquet(output_path(spark, "tables", name))
+def read_stored(spark, name: str, scope: str | None = None) -> DataFrame:
+    return spark.read.parquet(table_path(spark, name, scope))
 
 
 def export_csv(df: DataFrame, name: str, sort_by: list[str] | None = None) -> str:
