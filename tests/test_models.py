@@ -80,15 +80,17 @@ def test_nearest_neighbours_match_brute_force(spark):
                                "row_key string, label int, x array<double>")
     te = spark.createDataFrame([(f"q{i:03d}", test_x[i].tolist()) for i in range(len(test_x))],
                                "row_key string, x array<double>")
-    for k in (1, 5, 15):
-        nb = classify.nearest(tr, te, k, block_rows=16)
+    for k, cells in [(1, 0), (5, 0), (15, 0), (1, 10_000), (5, 10_000), (15, 10_000)]:
+        # cells=0 forces the paired-block path; 10,000 cells lets the training matrix be broadcast.
+        nb = classify.nearest(tr, te, k, block_rows=16, broadcast_cells=cells)
         got = {r.row_key: r.p for r in nb.select("row_key", classify.vote(F.col("neighbours"), k).alias("p"))
                .collect()}
+        assert len(got) == len(test_x)
         for i in range(len(test_x)):
             d = np.sqrt(((train_x - test_x[i]) ** 2).sum(1))
             kth = np.sort(d)[k - 1]
-            if k < len(d) and (d == kth).sum() > 1 and not (d == 0).any():
-                continue  # ties at the k-th distance may be broken either way
+            if (d < kth).sum() < k < (d <= kth).sum():
+                continue  # a tie at the k-th distance may be broken either way
             assert abs(got[f"q{i:03d}"] - _brute_vote(train_x, train_y, test_x[i], k)) < 1e-9, (k, i)
 
 
