@@ -8,6 +8,8 @@ fitted on the training rows only.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,6 +35,8 @@ EARLY_STOP_ROWS = 10_000
 IMPORTANCE_TOP = 40
 COEFFICIENT_TOP = 15
 SELECTED_EPS = 1e-8
+# Independent model fits submitted at the same time.
+PARALLEL_FITS = 4
 
 # Logistic variants: (name, profile, C, penalty); each is fitted with and without class weights.
 LOGISTIC_VARIANTS = [
@@ -50,6 +54,19 @@ EVENT_COLUMNS = ["event_id", "event_date", "source", "country", "weapon_type", "
 
 # ---------------------------------------------------------------- inputs
 
+def parallel_map(fn, items: list, workers: int = PARALLEL_FITS) -> list:
+    """``fn`` over ``items`` from a pool of threads, results in input order.
+
+    Each call submits its own Spark jobs; the session schedules jobs from
+    several threads side by side, so many small fits share the cluster
+    instead of running one after another.
+    """
+    if workers <= 1 or len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(fn, items))
+
+
 def modelling_rows(spark: SparkSession, root: str) -> DataFrame:
     """Attack-like rows of the modelling table with the binary label, materialised once for fitting."""
     table = feature_jobs.model_table(spark, root)
@@ -153,8 +170,12 @@ def _splits(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def logistic_sweep(spark: SparkSession, root: str) -> DataFrame:
-    """Ten logistic variants on the temporal and the stratified random split; stores predictions and coefficients."""
-    metrics, preds, coefs = [], None, []
+    """Ten logistic variants on the temporal and the stratified random split; stores predictions and coefficients.
+
+    The twenty fits are independent, so they are submitted from a small
+    thread pool and their Spark jobs overlap, as a parallel grid search does.
+    """
+    configs = []
     for split_kind, rows in _splits(spark, root).items():
         train, test = _train(rows), _test(rows)
         encodings = {p: preprocess.fit_encoding(train, CORE_NUMERIC, cats, scale=True)
@@ -162,16 +183,25 @@ def logistic_sweep(spark: SparkSession, root: str) -> DataFrame:
         for name, profile, c_value, penalty in LOGISTIC_VARIANTS:
             for weighted in (True, False):
                 variant = f"{name}_{'balanced' if weighted else 'unweighted'}"
-                enc = encodings[profile]
-                model = classify.fit_logistic(train, enc, c_value, 1.0 if penalty == "l1" else 0.0, weighted)
-                pred = classify.positive_probability(model.transform(test), "probability_1").select(
-                    F.lit(variant).alias("variant"), F.lit(split_kind).alias("split_kind"), "row_key", "label",
-                    F.col("probability_1").alias("probability"))
-                preds = pred if preds is None else preds.unionByName(pred)
-                cs = classify.coefficients(model, enc)
-                coefs += [(variant, split_kind, f, v) for f, v in cs]
-                metrics.append((variant, split_kind, profile, c_value, penalty, weighted,
-                                sum(1 for _, v in cs if abs(v) > SELECTED_EPS)))
+                configs.append((split_kind, train, test, encodings[profile], variant, profile, c_value, penalty,
+                                weighted))
+
+    def fit(config):
+        split_kind, train, test, enc, variant, profile, c_value, penalty, weighted = config
+        return classify.fit_logistic(train, enc, c_value, 1.0 if penalty == "l1" else 0.0, weighted)
+
+    models = parallel_map(fit, configs)
+    metrics, preds, coefs = [], None, []
+    for config, model in zip(configs, models):
+        split_kind, train, test, enc, variant, profile, c_value, penalty, weighted = config
+        pred = classify.positive_probability(model.transform(test), "probability_1").select(
+            F.lit(variant).alias("variant"), F.lit(split_kind).alias("split_kind"), "row_key", "label",
+            F.col("probability_1").alias("probability"))
+        preds = pred if preds is None else preds.unionByName(pred)
+        cs = classify.coefficients(model, enc)
+        coefs += [(variant, split_kind, f, v) for f, v in cs]
+        metrics.append((variant, split_kind, profile, c_value, penalty, weighted,
+                        sum(1 for _, v in cs if abs(v) > SELECTED_EPS)))
     store_table(preds, "logistic_predictions", scope=root)
     stored = read_stored(spark, "logistic_predictions", scope=root).withColumn(
         "by", F.concat_ws("|", "variant", "split_kind"))
@@ -381,17 +411,21 @@ def _ablation(spark: SparkSession, root: str) -> tuple[DataFrame, dict]:
     sets = dict(REGRESSION_SETS)
     sets["text"] = _text_set(spark, root)
     rows = _with_text_features(spark, root, rows)
-    preds, forests = None, {}
+    configs = []
     for dataset, (numeric, categorical) in sets.items():
         for variant in ("with_source", "without_source"):
             cats = categorical if variant == "with_source" else [c for c in categorical if c != "source"]
             for algorithm in ("ridge", "random_forest", "boosted_trees"):
-                model, enc, pred = fit_regression(rows, algorithm, numeric, cats)
-                key = F.lit(f"{dataset}|{variant}|{algorithm}")
-                pred = pred.select(key.alias("by"), "target_msi", "prediction")
-                preds = pred if preds is None else preds.unionByName(pred)
-                if algorithm == "random_forest":
-                    forests[(dataset, variant)] = (model, enc)
+                configs.append((dataset, variant, algorithm, numeric, cats))
+    # The eighteen fits are independent: their Spark jobs overlap from a small thread pool.
+    fitted = parallel_map(lambda c: fit_regression(rows, c[2], c[3], c[4]), configs)
+    preds, forests = None, {}
+    for (dataset, variant, algorithm, _, _), (model, enc, pred) in zip(configs, fitted):
+        key = F.lit(f"{dataset}|{variant}|{algorithm}")
+        pred = pred.select(key.alias("by"), "target_msi", "prediction")
+        preds = pred if preds is None else preds.unionByName(pred)
+        if algorithm == "random_forest":
+            forests[(dataset, variant)] = (model, enc)
     return preds, forests
 
 
