@@ -149,3 +149,31 @@ def test_standardized_pca_matches_numpy(spark):
     ratios = [r for _, r, _ in got]
     assert np.allclose(ratios, eig[:5] / live.sum(), atol=1e-9)
     assert all(a >= b for a, b in zip(ratios, ratios[1:])) and got[-1][2] <= 1.0
+
+
+def test_curves_are_exact_for_many_groups(spark, tmp_path):
+    rng = np.random.default_rng(11)
+    rows = []
+    for g in range(20):
+        n = int(rng.integers(300, 1200))
+        labels = rng.integers(0, 2, size=n)
+        scores = np.clip(rng.normal(0.4 + 0.2 * labels, 0.2), 0, 1)
+        scores[: n // 4] = np.round(scores[: n // 4], 2)  # rounding makes ties
+        rows += [(f"g{g:02d}", int(y), float(s)) for y, s in zip(labels, scores)]
+    path = str(tmp_path / "preds")
+    spark.createDataFrame(rows, "by string, label int, score double").repartition(5).write.parquet(path)
+    df = spark.read.parquet(path)
+    from eventlens.operators import evaluate
+
+    for _ in range(3):
+        auc = {r.by: r.auc for r in evaluate.roc_curve(df).groupBy("by").agg(F.first("auc").alias("auc")).collect()}
+        ap = {r.by: r.ap for r in evaluate.pr_curve(df).groupBy("by").agg(F.first("ap").alias("ap")).collect()}
+        for g in sorted(auc):
+            y = np.array([r[1] for r in rows if r[0] == g])
+            s = np.array([r[2] for r in rows if r[0] == g])
+            pos, neg = s[y == 1], s[y == 0]
+            pairs = (pos[:, None] > neg[None, :]).mean() + 0.5 * (pos[:, None] == neg[None, :]).mean()
+            assert abs(auc[g] - pairs) < 1e-12, g
+            want_ap = sum(((s >= t) & (y == 1)).sum() / (s >= t).sum() * ((s == t) & (y == 1)).sum() / (y == 1).sum()
+                          for t in np.unique(s))
+            assert abs(ap[g] - want_ap) < 1e-12, g
