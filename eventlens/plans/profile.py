@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators import profile
 from eventlens.plans.events import event_table, with_events
 
 HISTORICAL_END = "2025-12-31"
+# The year the classifiers study (half-open).
+YEAR_START, YEAR_END = "2026-01-01", "2027-01-01"
 
 
 def attack_events(spark: SparkSession, root: str) -> DataFrame:
@@ -24,6 +26,21 @@ def lethality_summary(spark: SparkSession, root: str) -> DataFrame:
     return profile.lethality_summary(ev, ["source", "month"])
 
 
+def lethality_by_weapon(spark: SparkSession, root: str) -> DataFrame:
+    """Among attack-like events of 2026, how many were lethal, by weapon type, most lethal share first.
+
+    Rows, lethal rows, lethal share, total and largest fatalities per
+    weapon type, ranked by lethal share, then rows, then weapon type.
+    """
+    ev = attack_events(spark, root).filter(
+        (F.col("event_date") >= F.lit(YEAR_START).cast("date")) & (F.col("event_date") < F.lit(YEAR_END).cast("date")))
+    summary = profile.lethality_summary(ev, ["weapon_type"])
+    # One row per weapon type: the ranking runs over a handful of rows.
+    order = Window.orderBy(F.col("lethal_rate").desc(), F.col("rows").desc(), F.col("weapon_type"))
+    return summary.select(F.row_number().over(order).cast("int").alias("rank"), "weapon_type", "rows", "lethal",
+                          "lethal_rate", "total_fatalities", "max_fatalities")
+
+
 def recommended_split(date_col: str = "event_date"):
     return (F.when(F.col(date_col) <= F.lit(HISTORICAL_END).cast("date"), F.lit("train_historical"))
             .otherwise(F.lit("test_2026")))
@@ -73,3 +90,13 @@ FROM (SELECT coalesce(NULLIF(event_type, ''), 'unknown') AS category, COUNT(*) A
       FROM event_table WHERE attack_like_event = 1 GROUP BY 1)
 QUALIFY rank <= 12
 """)
+
+LETHALITY_BY_WEAPON_SQL = with_events(f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY lethal_rate DESC, rows DESC, weapon_type) AS INTEGER) AS rank, *
+FROM (SELECT weapon_type, COUNT(*) AS rows, COUNT(*) FILTER (WHERE fatalities > 0) AS lethal,
+        (COUNT(*) FILTER (WHERE fatalities > 0)) / COUNT(*) AS lethal_rate,
+        SUM(fatalities) AS total_fatalities, MAX(fatalities) AS max_fatalities
+      FROM event_table
+      WHERE attack_like_event = 1 AND event_date >= DATE '{YEAR_START}' AND event_date < DATE '{YEAR_END}'
+      GROUP BY 1)
+""")

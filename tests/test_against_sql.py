@@ -72,6 +72,7 @@ CASES = [
     (feed.build_keywords, feed.BUILD_KEYWORDS_SQL),
     (landing.sanitize_column_names, landing.COLUMN_NAMES_SQL),
     (landing.backfill_windows, landing.BACKFILL_WINDOWS_SQL),
+    (profile.lethality_by_weapon, profile.LETHALITY_BY_WEAPON_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
