@@ -59,48 +59,59 @@ def ingest_rss_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def acled_daily(spark: SparkSession, root: str) -> DataFrame:
+    """ACLED fatalities and distinct events per day and region."""
     return daily.acled_daily(conform.conform_acled(read_table(spark, root, "acled_events")))
 
 
 def gdelt_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Media-coded events of the period by day, country, admin1 code and 0.1-degree cell."""
     return media_grid(spark, root)
 
 
 def gdelt_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily media volume and tone per region, from the media grid."""
     return daily.gdelt_daily(media_grid(spark, root)).select(
         "event_date", "region", "gdelt_event_count", "gdelt_mentions", "gdelt_sources", "gdelt_articles",
         "avg_tone", "material_conflict_events", "high_conflict_events")
 
 
 def gdeltcloud_summary_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The provider's daily summary measures per day and region."""
     return daily.gdeltcloud_summary_daily(read_table(spark, root, "gdeltcloud_daily"))
 
 
 def gdeltcloud_events_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily provider event counts with lethal and civilian-targeting events per region."""
     return daily.gdeltcloud_events_daily(read_table(spark, root, "gdeltcloud_events"))
 
 
 def strikes_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily strike count and casualties from the strike tracker."""
     return daily.strikes_daily(read_table(spark, root, "strike_log"))
 
 
 def airspace_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily airspace updates and the restrictive ones per country region."""
     return daily.airspace_daily(read_table(spark, root, "airspace_updates"))
 
 
 def live_feed_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily item counts of the ground and diplomacy live feeds."""
     return daily.live_feed_daily(read_table(spark, root, "live_feed_items"))
 
 
 def incidents_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily tracker incidents with severe, military and verified counts (latest copy of each id)."""
     return daily.incidents_daily(read_table(spark, root, "incident_reports"))
 
 
 def rss_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily article count and mean urgency per news feed."""
     return daily.rss_daily(rss_articles(spark, root))
 
 
 def casualties_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily deaths from cumulative casualty tallies (differences clipped at 0)."""
     return daily.casualties_daily(read_table(spark, root, "casualty_days"))
 
 
@@ -114,11 +125,13 @@ def build_daily_panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def acled_grid(spark: SparkSession, root: str) -> DataFrame:
+    """ACLED fatalities and distinct events per day, admin1 and 0.1-degree cell."""
     conformed = conform.conform_acled(read_table(spark, root, "acled_events"), extra=["admin1"])
     return grid.acled_grid(conformed)
 
 
 def join_media_grid(spark: SparkSession, root: str) -> DataFrame:
+    """ACLED grid cells with the media measures of the same day and cell attached."""
     return grid.join_media_grid(acled_grid(spark, root), media_grid(spark, root))
 
 

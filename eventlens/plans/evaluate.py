@@ -54,42 +54,52 @@ def separation_design(spark: SparkSession, root: str) -> tuple[DataFrame, list[s
 # ---------------------------------------------------------------- queries
 
 def classification_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion counts and summary metrics of thresholded scores, per group."""
     return evaluate.classification_metrics(rule_scores(spark, root))
 
 
 def roc_curve(spark: SparkSession, root: str) -> DataFrame:
+    """ROC points per distinct score with the area under the curve, per group."""
     return evaluate.roc_curve(rule_scores(spark, root))
 
 
 def pr_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Precision-recall points per distinct score with average precision, per group."""
     return evaluate.pr_curve(rule_scores(spark, root))
 
 
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """The four confusion cells with their shares of the true class, per group."""
     return evaluate.confusion_matrix(rule_scores(spark, root))
 
 
 def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Precision, recall and F1 at thresholds 0.05 to 0.95, per group."""
     return evaluate.threshold_sweep(rule_scores(spark, root))
 
 
 def class_histograms(spark: SparkSession, root: str) -> DataFrame:
+    """Per-class density histograms of scores on fixed bins."""
     return evaluate.class_histograms(rule_scores(spark, root))
 
 
 def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """RMSE, MAE, R2 and MAE in fatalities of log-severity predictions, per group."""
     return evaluate.regression_metrics(rule_regression(spark, root))
 
 
 def residual_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Residual histogram and distribution summaries of truth and prediction."""
     return evaluate.residual_profile(rule_regression(spark, root))
 
 
 def error_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Regression errors by source, weapon type and target type."""
     return evaluate.error_by_segment(rule_regression(spark, root), ["source", "weapon_type", "target_type"])
 
 
 def class_separation(spark: SparkSession, root: str) -> DataFrame:
+    """Standardised mean difference between classes per encoded feature, the top ones kept."""
     design, names = separation_design(spark, root)
     return top_separated(design, names, SEPARATION_TOP)
 
@@ -103,12 +113,14 @@ def top_separated(design: DataFrame, names: list[str], k: int) -> DataFrame:
 
 
 def class_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlations among the best-separated features within each class."""
     design, names = separation_design(spark, root)
     top = top_separated(design, names, CORRELATION_TOP).orderBy("rank").select("feature").collect()
     return evaluate.class_correlations(design, "label", [r.feature for r in top])
 
 
 def best_models(spark: SparkSession, root: str) -> DataFrame:
+    """Winning model per metric and a leaderboard, from a metrics table."""
     scores = rule_scores(spark, root)
     metrics = evaluate.classification_metrics(scores)
     auc = evaluate.roc_curve(scores).groupBy("by").agg(F.first("auc").alias("roc_auc"))
@@ -150,6 +162,7 @@ def _errors(scores: DataFrame) -> DataFrame:
 
 
 def worst_errors(spark: SparkSession, root: str) -> DataFrame:
+    """The most confident false positives and false negatives."""
     errs = _errors(rule_scores(spark, root))
     out = None
     for kind, order in [("false_positive", F.col("score").desc()), ("false_negative", F.col("score").asc())]:
@@ -163,6 +176,7 @@ def worst_errors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_error_categories(spark: SparkSession, root: str) -> DataFrame:
+    """The commonest event types among false positives and false negatives."""
     errs = _errors(rule_scores(spark, root)).withColumn(
         "event_type", F.coalesce(F.col("event_type"), F.lit("unknown")))
     counts = errs.groupBy("kind", "event_type").agg(F.count(F.lit(1)).alias("count"))

@@ -62,14 +62,17 @@ def tag_feed_region(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conform_acled_events(spark: SparkSession, root: str) -> DataFrame:
+    """ACLED-style reports mapped onto the common event schema, with parsed dates, coerced fatalities and targets."""
     return acled_conformed(spark, root)
 
 
 def conform_strike_log(spark: SparkSession, root: str) -> DataFrame:
+    """Strike-tracker rows mapped onto the common event schema; every row is an attack-like event in Iran."""
     return strike_log_conformed(spark, root)
 
 
 def conform_gdeltcloud_events(spark: SparkSession, root: str) -> DataFrame:
+    """Provider-coded events mapped onto the common event schema."""
     return gdeltcloud_conformed(spark, root)
 
 
@@ -81,16 +84,19 @@ def build_event_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tag_weapon_type(spark: SparkSession, root: str) -> DataFrame:
+    """Weapon type of each distinct event text, by the first matching ordered keyword rule."""
     texts = event_table(spark, root).select("text").distinct()
     return texts.select("text", conform.tag_weapon_type(F.col("text")).alias("weapon_type"))
 
 
 def tag_target_type(spark: SparkSession, root: str) -> DataFrame:
+    """Target type of each distinct event text, by the first matching ordered keyword rule."""
     texts = event_table(spark, root).select("text").distinct()
     return texts.select("text", conform.tag_target_type(F.col("text")).alias("target_type"))
 
 
 def clean_text(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct event text normalised for text models (lower case, links and symbols removed)."""
     texts = event_table(spark, root).select("text").distinct()
     return texts.select("text", clean_text_expr(F.col("text")).alias("text_clean"))
 

@@ -93,26 +93,31 @@ def regression_split(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- queries
 
 def tag_attacker_category(spark: SparkSession, root: str) -> DataFrame:
+    """Likely attacker category (state, proxy or militia) from actor and event text."""
     ev = event_table(spark, root)
     return ev.select("event_id", "source",
                      features.attacker_category(features.attacker_text(ev)).alias("attacker_category"))
 
 
 def actor_features(spark: SparkSession, root: str) -> DataFrame:
+    """Actor pair text and attacker-mention flags per event."""
     ev = features.add_actor_features(event_table(spark, root))
     return ev.select("event_id", "source", "actor_pair", *features.ACTOR_FLAG_COLUMNS)
 
 
 def severity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Weapon flags and lookup severity scores per event."""
     pairs = event_table(spark, root).select("weapon_type", "target_type").distinct()
     return features.add_severity_scores(pairs).select("weapon_type", "target_type", *features.SEVERITY_COLUMNS)
 
 
 def trailing_history(spark: SparkSession, root: str) -> DataFrame:
+    """Attacks and fatalities in the 7 and 30 days before each event's day, per region."""
     return history.daily_history(event_table(spark, root))
 
 
 def days_since_last_attack(spark: SparkSession, root: str) -> DataFrame:
+    """Days since the previous attack-like row of the same region (0 within a day, 999 if none)."""
     rows = history.add_history(keyed_events(spark, root))
     return rows.select("region", "event_date", "event_id", "source", "days_since_last_attack")
 
@@ -140,6 +145,7 @@ def model_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_temporal(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and positives per task and split of the time-based train/test cut."""
     ev = event_table(spark, root).withColumn("_pos", (F.col("fatalities") > 0).cast("int"))
     cls = classification_split(ev).withColumn("task", F.lit("classification"))
     reg = regression_split(ev).withColumn("task", F.lit("regression"))

@@ -45,6 +45,7 @@ def top_feed(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- queries
 
 def enrich_from_details(spark: SparkSession, root: str) -> DataFrame:
+    """Each map record with its linked incident's summary, verified flag, sources and tags."""
     d = details(spark, root)
     maps = (read_table(spark, root, "map_strikes").select(F.lit("strikes").alias("map"), "id", "sourceeventid")
             .unionByName(read_table(spark, root, "map_targets")
@@ -55,21 +56,25 @@ def enrich_from_details(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_map_strikes(spark: SparkSession, root: str) -> DataFrame:
+    """In-period map strikes as feed records placed at their target."""
     return feed.map_strike_records(read_table(spark, root, "map_strikes"), details(spark, root)).select(
         *feed.FEED_COLUMNS)
 
 
 def feed_map_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Struck, destroyed or damaged map targets as feed records."""
     return feed.map_target_records(read_table(spark, root, "map_targets"), details(spark, root)).select(
         *feed.FEED_COLUMNS)
 
 
 def feed_strike_log(spark: SparkSession, root: str) -> DataFrame:
+    """Strike-tracker rows as feed records with fatalities, confidence, severity, place, country and actors."""
     return feed.strike_log_records(read_table(spark, root, "strike_log")).select(
         *feed.FEED_COLUMNS, *feed.NESTED_COLUMNS)
 
 
 def feed_gdeltcloud(spark: SparkSession, root: str) -> DataFrame:
+    """Provider-coded events of the period as feed records."""
     return feed.provider_records(read_table(spark, root, "gdeltcloud_events")).select(*feed.FEED_COLUMNS)
 
 
@@ -85,6 +90,7 @@ def export_event_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def grade_severity(spark: SparkSession, root: str) -> DataFrame:
+    """Feed severity grade for each distinct (fatalities, confidence) pair."""
     ev = read_table(spark, root, "gdeltcloud_events")
     pairs = ev.select(feed.provider_fatalities(F.col("fatalities")).alias("fatalities"),
                       feed.provider_confidence(F.col("metrics.confidence"), F.col("has_fatalities"))
@@ -93,6 +99,7 @@ def grade_severity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Headline indicators of the published feed."""
     return feed.feed_indicators(top_feed(spark, root))
 
 
@@ -109,6 +116,7 @@ def drop_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_threat_level(spark: SparkSession, root: str) -> DataFrame:
+    """Threat level per region from the latest model confidence."""
     ev = features.add_severity_scores(event_table(spark, root))
     days = ev.groupBy("region", "event_date").agg(
         F.avg(F.col("military_severity_score") / 12.0).alias("confidence"))
@@ -121,12 +129,14 @@ def latest_threat_level(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_casualties(spark: SparkSession, root: str) -> DataFrame:
+    """Casualty count of each distinct casualty text, as its first run of digits."""
     log = read_table(spark, root, "strike_log")
     return (log.groupBy(F.col("Casualties").alias("casualties_text")).agg(F.count(F.lit(1)).alias("n_rows"))
             .select("casualties_text", first_digits(F.col("casualties_text")).alias("casualties"), "n_rows"))
 
 
 def score_verification(spark: SparkSession, root: str) -> DataFrame:
+    """Confidence score of strike reports from their verification wording."""
     pairs = read_table(spark, root, "strike_log").select(
         F.col("Verification_Status").alias("verification_status"), F.col("Verified_By").alias("verified_by")).distinct()
     return pairs.withColumn("confidence", feed.verification_confidence(F.col("verification_status"),
@@ -134,6 +144,7 @@ def score_verification(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tag_event_kind(spark: SparkSession, root: str) -> DataFrame:
+    """Feed event type from type, category and label words."""
     triples = read_table(spark, root, "map_strikes").select("type", "category", "label").distinct()
     return triples.withColumn("kind", feed.event_kind(F.col("type"), F.col("category"), F.col("label")))
 
@@ -156,16 +167,19 @@ def infer_location_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_actors(spark: SparkSession, root: str) -> DataFrame:
+    """Up to three distinct actor names per provider event."""
     ev = read_table(spark, root, "gdeltcloud_events")
     return ev.select("id", distinct_names(F.transform(F.col("actors"), lambda a: a["name"])).alias("actors_list"))
 
 
 def build_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """Feed keywords from incident tags."""
     tags = read_table(spark, root, "incident_reports").select("tags").distinct()
     return tags.withColumn("keywords", keywords_from_tags(F.col("tags")))
 
 
 def extract_source_url(spark: SparkSession, root: str) -> DataFrame:
+    """First web link among each incident's listed sources."""
     src = read_table(spark, root, "incident_reports").select("sources").filter(F.col("sources").isNotNull()).distinct()
     return src.withColumn("source_url", first_source_url(F.col("sources")))
 

@@ -97,16 +97,19 @@ def _predictions(pred: DataFrame, prob: str = "probability") -> DataFrame:
 # ---------------------------------------------------------------- preprocessing and splits
 
 def prepare_numeric(spark: SparkSession, root: str) -> DataFrame:
+    """Median, mean, deviation and scale of each numeric feature, fitted on training rows only."""
     train = _train(classification_rows(spark, root))
     return preprocess.numeric_stats(train, CORE_NUMERIC).select("feature", "median", "mean", "std", "scale")
 
 
 def prepare_categorical(spark: SparkSession, root: str) -> DataFrame:
+    """Level counts, kept flags, encoded column names and modes of categorical features on training rows."""
     train = _train(classification_rows(spark, root))
     return preprocess.level_table(train, CORE_CATEGORICAL)
 
 
 def split_stratified(spark: SparkSession, root: str) -> DataFrame:
+    """A seeded 80/20 split of attack-like 2026 events that keeps class shares exactly."""
     rows = feature_jobs.keyed_events(spark, root)
     rows = rows.filter((F.col("attack_like_event") == 1) & (F.col("event_date") >= F.lit("2026-01-01").cast("date"))
                        & (F.col("event_date") < F.lit("2027-01-01").cast("date")))
@@ -115,6 +118,7 @@ def split_stratified(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stratified_folds(spark: SparkSession, root: str) -> DataFrame:
+    """Five seeded folds of the training rows with equal class shares."""
     train = _train(classification_rows(spark, root)).select("row_key", "label")
     return classify.stratified_folds(train, k=FOLDS).select("row_key", "label", "fold")
 
@@ -239,11 +243,13 @@ def coefficient_report_of(coefs: DataFrame) -> DataFrame:
 
 
 def coefficient_report(spark: SparkSession, root: str) -> DataFrame:
+    """Odds ratios, selection flags and per-variant sparsity of the sweep's logistic coefficients."""
     coefs = _stored_coefficients(spark, root).filter(F.col("split_kind") == "temporal")
     return coefficient_report_of(coefs.drop("split_kind"))
 
 
 def top_coefficients(spark: SparkSession, root: str) -> DataFrame:
+    """The largest coefficients of the main logistic variant: overall, positive and negative."""
     report = coefficient_report(spark, root).filter(F.col("variant") == "core_l1_c0.1_balanced")
     # One variant has one row per encoded feature, so these rankings run over a small table.
     lists = [
@@ -263,6 +269,7 @@ def top_coefficients(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- naive Bayes and neighbours
 
 def gaussian_nb(spark: SparkSession, root: str) -> DataFrame:
+    """Gaussian naive Bayes fatality probabilities of test events."""
     rows = classification_rows(spark, root)
     train = _train(rows)
     enc = preprocess.fit_encoding(train, CORE_NUMERIC, CORE_CATEGORICAL, scale=True)
@@ -273,6 +280,7 @@ def gaussian_nb(spark: SparkSession, root: str) -> DataFrame:
 
 
 def knn_classify(spark: SparkSession, root: str) -> DataFrame:
+    """Test events scored by the distance-weighted vote of their 15 nearest training events."""
     rows = classification_rows(spark, root)
     train, test = _train(rows), _test(rows)
     enc = preprocess.fit_encoding(train, CORE_NUMERIC, CORE_CATEGORICAL, scale=True)
@@ -392,16 +400,19 @@ def fit_regression(rows: DataFrame, algorithm: str, numeric: list[str], categori
 
 
 def ridge_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Log fatality severity of test events predicted by ridge regression (alpha 3)."""
     _, _, pred = fit_regression(regression_rows(spark, root), "ridge", *REGRESSION_SETS["structured"])
     return pred.select("row_key", "target_msi", "prediction")
 
 
 def random_forest_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Log fatality severity of test events predicted by a 300-tree regression forest."""
     _, _, pred = fit_regression(regression_rows(spark, root), "random_forest", *REGRESSION_SETS["structured"])
     return pred.select("row_key", "target_msi", "prediction")
 
 
 def boosted_trees_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Log fatality severity of test events predicted by gradient-boosted trees."""
     _, _, pred = fit_regression(regression_rows(spark, root), "boosted_trees", *REGRESSION_SETS["structured"])
     return pred.select("row_key", "target_msi", "prediction")
 
@@ -455,6 +466,7 @@ def _stored_ablation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def metric_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Mean RMSE of the regression ablation by dataset and source variant, one column per algorithm."""
     rows = _stored_ablation(spark, root)
     return metric_pivot_of(rows)
 
@@ -465,6 +477,7 @@ def metric_pivot_of(rows: DataFrame) -> DataFrame:
 
 
 def forest_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Named feature importances of the regression forest with the lowest RMSE, top 40."""
     _stored_ablation(spark, root)
     imp = read_stored(spark, "forest_importance", scope=root)
     # One row per encoded feature: the ranking runs over a small table.

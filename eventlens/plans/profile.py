@@ -18,10 +18,12 @@ def attack_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dataset_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Required-column check, size, lethal rows and date span of the event table."""
     return profile.dataset_snapshot(event_table(spark, root))
 
 
 def lethality_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Lethality of attack-like events by source and month."""
     ev = attack_events(spark, root).withColumn("month", F.trunc("event_date", "month"))
     return profile.lethality_summary(ev, ["source", "month"])
 
@@ -47,6 +49,7 @@ def recommended_split(date_col: str = "event_date"):
 
 
 def class_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, positives and positive rate per recommended split of the attack-like events."""
     ev = attack_events(spark, root).withColumn("split", recommended_split())
     return profile.class_balance(ev, "split")
 
