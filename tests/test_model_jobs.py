@@ -69,3 +69,29 @@ def test_gaussian_nb_matches_numpy(spark, root):
     want = 1.0 / (1.0 + np.exp(logp[0] - logp[1]))
     got = {r.row_key: r.probability for r in models.gaussian_nb(spark, root).collect()}
     assert np.allclose([got[r.row_key] for r in test_rows], want, atol=1e-6)
+
+
+@pytest.mark.parametrize("l1_ratio,c_value", [(0.0, 1.0), (1.0, 0.1)])
+def test_logistic_solves_the_weighted_penalised_objective(spark, root, l1_ratio, c_value):
+    from eventlens.operators import classify
+
+    rows = models.classification_rows(spark, root)
+    train = rows.filter("split = 'train'")
+    enc = preprocess.fit_encoding(train, models.CORE_NUMERIC, models.CORE_CATEGORICAL, scale=True)
+    model = classify.fit_logistic(train, enc, c_value, l1_ratio, weighted=True)
+    lr = model.stages[-1]
+    beta, b0 = lr.coefficients.toArray(), lr.intercept
+    data = preprocess.encoded_matrix(enc, classify.with_weights(train, True)).select("x", "label", "weight").collect()
+    x = np.array([r.x for r in data], dtype=float)
+    y = np.array([r.label for r in data], dtype=float)
+    w = np.array([r.weight for r in data], dtype=float)
+    p = 1.0 / (1.0 + np.exp(-(x @ beta + b0)))
+    # Gradient of C * sum(w * log-loss); the intercept is not penalised.
+    grad = c_value * (x.T @ (w * (p - y)))
+    assert abs(c_value * (w * (p - y)).sum()) < 1e-3
+    if l1_ratio == 0.0:
+        assert np.max(np.abs(grad + beta)) < 1e-3
+    else:
+        active = np.abs(beta) > 1e-8
+        assert np.max(np.abs(grad[active] + np.sign(beta[active]))) < 1e-3
+        assert np.all(np.abs(grad[~active]) <= 1.0 + 1e-3)
