@@ -16,6 +16,7 @@ from eventlens.operators import evaluate, features, history
 from eventlens.operators.joins import join_bounded
 from eventlens.plans.events import event_table, with_events
 from eventlens.plans.features import attack_rows
+from eventlens.session import cut_lineage
 
 # Largest military severity score (chemical weapon on a civilian target).
 MAX_SEVERITY = 12.0
@@ -155,6 +156,9 @@ def evaluate_best(table: DataFrame) -> DataFrame:
 
 
 def _errors(scores: DataFrame) -> DataFrame:
+    # The scores are materialised first: otherwise the error filter is pushed below the scoring
+    # projection and repeats the keyword-rule expressions, which outgrows one generated method.
+    scores = cut_lineage(scores)
     predicted = F.col("score") >= 0.5
     return scores.withColumn("kind", F.when((F.col("label") == 0) & predicted, F.lit("false_positive"))
                              .when((F.col("label") == 1) & ~predicted, F.lit("false_negative"))) \

@@ -177,3 +177,18 @@ def test_curves_are_exact_for_many_groups(spark, tmp_path):
             want_ap = sum(((s >= t) & (y == 1)).sum() / (s >= t).sum() * ((s == t) & (y == 1)).sum() / (y == 1).sum()
                           for t in np.unique(s))
             assert abs(ap[g] - want_ap) < 1e-12, g
+
+
+def test_encode_text_with_an_encoder_gives_unit_rows(spark):
+    from eventlens.operators import embed as emb
+
+    def encoder(texts):
+        # A made-up encoder for the test: letter counts of a few characters.
+        return [[t.count(c) + 0.5 for c in "aeiost"] for t in texts]
+
+    df = spark.createDataFrame([("a", "drone strike"), ("b", None), ("c", "shelling at the border")],
+                               "row_key string, text string")
+    out = {r.row_key: r.v for r in df.select("row_key", emb.encoder_udf(encoder, batch=2)("text").alias("v")).collect()}
+    assert set(out) == {"a", "b", "c"}
+    for v in out.values():
+        assert len(v) == 6 and abs(sum(x * x for x in v) - 1.0) < 1e-12
