@@ -156,3 +156,22 @@ def test_gdelt_timeline_sums_points(spark):
     assert got == {("2026-03-01", "IR"): (10.0, -3.0, 0), ("2026-03-02", "IR"): (1.0, 0.0, 0),
                    ("2026-03-01", "IS"): (2.0, 1.0, 0)}
     assert grid.gdelt_timeline(df).filter(F.col("gdelt_articles") != F.col("gdelt_event_count")).count() == 0
+
+
+def test_landing_job_replaces_earlier_copies(spark, data_dir):
+    import os
+
+    from eventlens.plans import landing as landing_jobs
+    from eventlens.session import output_path, scope_of
+    from eventlens.sources.tables import read_table
+
+    root = os.path.join(data_dir, "sf0.001")
+    report = landing_jobs.sanitize_column_names(spark, root)
+    landing_jobs.sanitize_column_names(spark, root)
+    dest = output_path(spark, "landed", scope_of(root))
+    for name in ["gdelt_events", "strike_log", "map_strikes"]:
+        landed = spark.read.parquet(f"{dest}/{name}")
+        assert landed.count() == read_table(spark, root, name).count()
+        want = [r.clean_name for r in report.filter(F.col("table_name") == name).orderBy("position").collect()]
+        assert landed.columns == want
+    assert "partitiontime" in spark.read.parquet(f"{dest}/gdelt_events").columns
