@@ -192,3 +192,21 @@ def test_encode_text_with_an_encoder_gives_unit_rows(spark):
     assert set(out) == {"a", "b", "c"}
     for v in out.values():
         assert len(v) == 6 and abs(sum(x * x for x in v) - 1.0) < 1e-12
+
+
+def test_numeric_stats_many_features_match_numpy(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    n, k = 3000, 24
+    data = np.round(rng.gamma(2.0, 3.0, size=(n, k)), 1)  # rounding makes ties
+    data[rng.random((n, k)) < 0.1] = np.nan               # missing values
+    cols = [f"f{j:02d}" for j in range(k)]
+    rows = [tuple(None if np.isnan(v) else float(v) for v in r) for r in data]
+    path = str(tmp_path / "features")
+    spark.createDataFrame(rows, ", ".join(f"{c} double" for c in cols)).repartition(6).write.parquet(path)
+    got = {r.feature: r for r in preprocess.numeric_stats(spark.read.parquet(path), cols).collect()}
+    for j, c in enumerate(cols):
+        v = data[:, j]
+        med = float(np.median(v[~np.isnan(v)]))
+        filled = np.where(np.isnan(v), med, v)
+        assert got[c].median == med, c
+        assert abs(got[c].mean - filled.mean()) < 1e-9 and abs(got[c].std - filled.std()) < 1e-9, c
