@@ -51,6 +51,9 @@ def file_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
 def read_csv_feed(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """All CSV files under ``path`` with header rows, bound by column name, plus ``source_file``.
 
+    ``source_file`` is the name of the file each row came from, unless the
+    files already carry a column of that name.
+
     CSV binds columns by position, so files are grouped by their header line
     and each group is read on its own; the groups are stacked by name.
     Fields may hold quoted line breaks. With ``schema`` the result has
@@ -65,8 +68,13 @@ def read_csv_feed(spark: SparkSession, path: str, schema: StructType | None = No
     for files in groups.values():
         df = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
               .option("inferSchema", False).csv(files))
-        frames.append(df.withColumn("source_file", F.col("_metadata.file_name")))
-    with_file = None if schema is None else StructType(schema.fields + [SOURCE_FILE])
+        if "source_file" not in df.columns:
+            df = df.withColumn("source_file", F.col("_metadata.file_name"))
+        frames.append(df)
+    with_file = None
+    if schema is not None:
+        extra = [] if "source_file" in schema.fieldNames() else [SOURCE_FILE]
+        with_file = StructType(schema.fields + extra)
     if not frames:
         return _empty(spark, with_file or StructType([SOURCE_FILE]))
     out = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
