@@ -87,3 +87,11 @@ def test_month_windows_include_partial_months(spark):
     got = sorted((r.window_start, r.window_end) for r in periods.month_windows(df).collect())
     assert got == [(_d("2026-01-15"), _d("2026-01-31")), (_d("2026-02-01"), _d("2026-02-28")),
                    (_d("2026-03-01"), _d("2026-03-05"))]
+
+
+def test_windows_across_a_year_and_of_one_day(spark):
+    df = spark.createDataFrame([("a", "2025-12-30", "2026-01-02")], "k string, start string, end string")
+    months = sorted((r.window_start, r.window_end) for r in periods.month_windows(df).collect())
+    assert months == [(_d("2025-12-30"), _d("2025-12-31")), (_d("2026-01-01"), _d("2026-01-02"))]
+    days = sorted(r.window_start for r in periods.day_windows(df, days=1).collect())
+    assert days == [_d("2025-12-30"), _d("2025-12-31"), _d("2026-01-01"), _d("2026-01-02")]
