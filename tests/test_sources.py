@@ -175,3 +175,11 @@ def test_landing_job_replaces_earlier_copies(spark, data_dir):
         want = [r.clean_name for r in report.filter(F.col("table_name") == name).orderBy("position").collect()]
         assert landed.columns == want
     assert "partitiontime" in spark.read.parquet(f"{dest}/gdelt_events").columns
+
+
+def test_unpack_pages_without_a_success_flag(spark):
+    from pyspark.sql.types import _parse_datatype_string
+
+    bodies = [json.dumps({"Result": [{"id": "u1", "n": 3.0}], "TotalPages": 2}), json.dumps({"Result": []})]
+    out = api.unpack_pages(_pages(spark, bodies), _parse_datatype_string(RECORD), rows_field="Result", ok_field=None)
+    assert [(r.id, r.n) for r in out.collect()] == [("u1", 3.0)]
