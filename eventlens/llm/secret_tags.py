@@ -38,7 +38,7 @@ WORD_BEFORE = re.compile(r"(\w+)\W*$")
 OUTSIDE, BEGIN, INSIDE = range(3)
 
 # Documents the chain learns from, at most: those with the smallest hashed ids.
-TRAINING_DOCS = 8_000
+TRAINING_DOCS = 5_000
 TRAINING_CHAINS = 12_000
 LONGEST_TRAINED = 24
 

@@ -36,7 +36,7 @@ IDENTITY_TERMS = [
 ]
 
 # Labelled rows the model is fitted on, at most: those with the smallest hashed ids.
-TRAINING_ROWS = 8_000
+TRAINING_ROWS = 5_000
 FEATURES = 4096
 # Least evidence (twice the log-likelihood ratio) that a feature is tied to a class; beyond the reach of chance
 # among a million features.
@@ -92,7 +92,7 @@ def fit_weights(texts: list[str], toxic: list[int], terms: list[list[str]] = IDE
     bags = [words_of(t) for t in texts]
     # A feature is (text, 0) for a word and (text, 1) for a stem.
     names = []
-    for kind, parts in enumerate((bags, [stems_of(b) for b in bags])):
+    for kind, parts in enumerate((bags, map(stems_of, bags))):
         counts = Counter(), Counter()
         for part, label in zip(parts, toxic):
             counts[label].update(part)
