@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from eventlens.functions.text import strip_space
+
 ISO_DATE = "yyyy-MM-dd"
-ISO_ZONED = "yyyy-MM-dd'T'HH:mm:ssXXX"
+ISO_ZONED = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 SPACE_UTC = "yyyy-MM-dd HH:mm:ss"
 RFC822_NAMED_ZONE = "dd MMM yyyy HH:mm:ss z"
 RFC822_OFFSET = "dd MMM yyyy HH:mm:ss Z"
@@ -30,7 +32,7 @@ _WEEKDAY_PREFIX = r"^[A-Za-z]{3},\s*"
 
 def parse_timestamp(col: Column | str, formats: list[str], rfc822: bool = False) -> Column:
     """First format that parses the trimmed text, as a UTC timestamp; else NULL."""
-    c = F.trim(F.col(col) if isinstance(col, str) else col)
+    c = strip_space(col)
     tries = [F.try_to_timestamp(c, F.lit(fmt)) for fmt in formats]
     if rfc822:
         # The weekday is redundant and a weekday pattern is not allowed when parsing.

@@ -33,7 +33,8 @@ def first_source_url(col: Column | str) -> Column:
     else gives NULL.
     """
     raw = F.col(col) if isinstance(col, str) else col
-    items = F.from_json(pythonish_to_json(raw), "array<string>")
+    # Quotes are rewritten only in what isn't JSON as it stands, since links may hold apostrophes.
+    items = F.coalesce(F.from_json(raw, "array<string>"), F.from_json(pythonish_to_json(raw), "array<string>"))
 
     def link(item: Column) -> Column:
         obj_url = F.coalesce(F.nullif(F.get_json_object(item, "$.url"), F.lit("")),

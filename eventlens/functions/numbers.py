@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from eventlens.functions.text import strip_space
+
 # A plain decimal number: optional sign, digits, optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -15,7 +17,7 @@ def coerce_number(col: Column | str) -> Column:
     The pattern guard matters: a bare cast would also accept forms such as
     ``1d`` or ``Infinity``.
     """
-    c = F.trim(F.col(col) if isinstance(col, str) else col)
+    c = strip_space(col)
     return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double")).otherwise(F.lit(0.0))
 
 

@@ -47,7 +47,12 @@ def blank_if_null(col: Column | str) -> Column:
     return F.coalesce(c, F.lit(""))
 
 
+def strip_space(col: Column | str) -> Column:
+    """Text without white space of any kind at its ends; ``trim`` alone drops spaces only."""
+    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(" \t\n\r\f\v"))
+
+
 def unknown_if_blank(col: Column | str) -> Column:
     """Trimmed text; NULL or empty gives 'unknown'."""
-    c = F.trim(F.col(col) if isinstance(col, str) else col)
+    c = strip_space(col)
     return F.coalesce(F.nullif(c, F.lit("")), F.lit("unknown"))

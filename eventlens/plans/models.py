@@ -22,7 +22,7 @@ from eventlens.sources.sinks import read_stored, store_table
 CORE_NUMERIC = preprocess.NUMERIC_FEATURES
 CORE_CATEGORICAL = preprocess.CATEGORICAL_FEATURES
 FULL_CATEGORICAL = CORE_CATEGORICAL + ["actor_pair"]
-REGRESSION_CATEGORICAL = CORE_CATEGORICAL + ["actor1", "actor2", "actor_pair"]
+REGRESSION_CATEGORICAL = CORE_CATEGORICAL
 
 MAIN_C, MAIN_L1 = 0.1, 1.0
 KNN_K = 15
@@ -31,7 +31,6 @@ FOLDS = 5
 RIDGE_ALPHA = 3.0
 FOREST_TREES = 300
 BOOST_ROUNDS, BOOST_RATE = 300, 0.04
-EARLY_STOP_ROWS = 10_000
 IMPORTANCE_TOP = 40
 COEFFICIENT_TOP = 15
 SELECTED_EPS = 1e-8
@@ -369,29 +368,13 @@ def _regressor(algorithm: str, train: DataFrame):
         return RandomForestRegressor(featuresCol="features", labelCol="target_msi", numTrees=FOREST_TREES,
                                      minInstancesPerNode=5, featureSubsetStrategy="all", maxDepth=30,
                                      bootstrap=True, seed=42)
-    boost = GBTRegressor(featuresCol="features", labelCol="target_msi", maxIter=BOOST_ROUNDS, stepSize=BOOST_RATE,
-                         maxDepth=5, seed=42)
-    if "_validation" in train.columns:
-        boost = boost.setValidationIndicatorCol("_validation")
-    return boost
-
-
-def with_boosting_validation(train: DataFrame) -> DataFrame:
-    """Large training sets hold out a seeded tenth of rows to stop boosting early, as histogram boosting does.
-
-    Below ``EARLY_STOP_ROWS`` rows every round up to ``BOOST_ROUNDS`` runs.
-    """
-    if train.count() <= EARLY_STOP_ROWS:
-        return train
-    share = F.pmod(F.xxhash64(F.lit("validation"), "row_key"), F.lit(10)) == 0
-    return train.withColumn("_validation", share)
+    return GBTRegressor(featuresCol="features", labelCol="target_msi", maxIter=BOOST_ROUNDS, stepSize=BOOST_RATE,
+                        maxDepth=5, seed=42)
 
 
 def fit_regression(rows: DataFrame, algorithm: str, numeric: list[str], categorical: list[str]):
     train = _train(rows)
     enc = preprocess.fit_encoding(train, numeric, categorical, scale=True)
-    if algorithm == "boosted_trees":
-        train = with_boosting_validation(train)
     model = preprocess.design_pipeline(enc, _regressor(algorithm, train)).fit(train)
     pred = model.transform(_test(rows)).select(
         "row_key", "target_msi", F.greatest(F.col("prediction"), F.lit(0.0)).alias("prediction"), "source",

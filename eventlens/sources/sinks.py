@@ -26,7 +26,8 @@ def store_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
     path = table_path(df.sparkSession, name, scope)
     out = df
     if sort_by:
-        out = out.sortWithinPartitions(*sort_by)
+        # Partition columns come first, else the writer sorts by them alone.
+        out = out.sortWithinPartitions(*(partition_by or []), *sort_by)
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -118,3 +118,28 @@ def test_text_readers(spark):
         ('["ftp://x", "https://b.example.net/2"]',), ("https://c.example.com/3",), ("[]",), ("text",)], "t string")
     assert [r.u for r in srcs.select(first_source_url("t").alias("u")).collect()] == [
         "https://desk.example.org/1", "https://b.example.net/2", "https://c.example.com/3", None, None]
+
+
+def test_white_space_fractions_and_apostrophes(spark):
+    from eventlens.functions.dates import acled_date
+    from eventlens.functions.jsonish import first_source_url
+    from eventlens.functions.numbers import coerce_number
+    from eventlens.functions.text import unknown_if_blank
+
+    rows = [("\t4\n", "\t2026-03-01", '["https://x.org/o\'neil"]', "\t\n"),
+            ("4x", "2026-03-01T23:30:00.5-05:00", "['https://y.org/a', None]", " a\t")]
+    df = spark.createDataFrame(rows, "n string, d string, u string, t string")
+    got = [tuple(r) for r in df.select(coerce_number("n"), acled_date("d").cast("string"), first_source_url("u"),
+                                       unknown_if_blank("t")).collect()]
+    assert got == [(4.0, "2026-03-01", "https://x.org/o'neil", "unknown"), (0.0, "2026-03-02", "https://y.org/a", "a")]
+
+
+def test_stored_files_keep_their_order_within_partitions(spark):
+    from eventlens.sources.sinks import read_stored, store_table
+
+    rows = spark.range(200).selectExpr("id % 3 as part", "(id * 37) % 101 as value").repartition(2)
+    store_table(rows, "sorted_rows", partition_by=["part"], sort_by=["value"])
+    files = {}
+    for name, value in read_stored(spark, "sorted_rows").selectExpr("input_file_name()", "value").collect():
+        files.setdefault(name, []).append(value)
+    assert len(files) > 2 and all(values == sorted(values) for values in files.values())
