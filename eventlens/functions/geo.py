@@ -1,38 +1,13 @@
-"""Coordinates, the regional map box, and place and country inference."""
+"""Coordinates and the regional map box."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventlens.functions.text import collapse_ws
-
 # Regional map box: inclusive latitude and longitude bounds.
 MAP_BOX = {"lat_min": 12.0, "lat_max": 42.0, "lon_min": 12.0, "lon_max": 76.0}
 
-# City boxes used when no place name is found: (name, lat_min, lat_max, lon_min, lon_max).
-CITY_BOXES = [
-    ("Beirut", 33.7, 34.1, 35.3, 35.7),
-    ("Tehran", 35.55, 35.85, 51.25, 51.55),
-    ("Tel Aviv", 32.0, 32.2, 34.7, 34.9),
-]
-
-# Country names tested in order, each with its box: (name, lat_min, lat_max, lon_min, lon_max).
-COUNTRY_BOXES = [
-    ("Lebanon", 33.0, 35.0, 35.0, 37.0),
-    ("Israel", 29.0, 34.0, 34.0, 36.0),
-    ("Iran", 25.0, 40.0, 44.0, 64.0),
-    ("Iraq", 29.0, 38.0, 38.0, 49.0),
-]
-COUNTRY_DEFAULT = "Regional"
-
-# Place-name patterns, tried in order on cleaned text (case-sensitive).
-PLACE_PATTERNS = [
-    r"\bin ([A-Z][A-Za-z' -]{2,40})(?:,|\.|$)",
-    r"\bnear ([A-Z][A-Za-z' -]{2,40})(?:,|\.|$)",
-    r"\bthe ([A-Z][A-Za-z' -]{2,40}) (?:compound|facility|airport|base|school)",
-]
-
 
 def in_map_box(lat: Column, lon: Column) -> Column:
     return (lat.isNotNull() & lon.isNotNull()
@@ -47,41 +22,3 @@ def parse_position(col: Column | str) -> tuple[Column, Column]:
     lon = F.coalesce(F.try_element_at(arr, F.lit(1)), F.lit(0.0))
     lat = F.coalesce(F.try_element_at(arr, F.lit(2)), F.lit(0.0))
     return lon, lat
-
-
-def city_from_coords(lat: Column, lon: Column) -> Column:
-    expr = None
-    for name, a, b, c, d in CITY_BOXES:
-        cond = lat.between(a, b) & lon.between(c, d)
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr
-
-
-def infer_country(lat: Column, lon: Column, text: Column) -> Column:
-    """First country named in the text or whose box holds the point, else 'Regional'."""
-    low = F.lower(F.coalesce(text, F.lit("")))
-    lat0 = F.coalesce(lat, F.lit(0.0))
-    lon0 = F.coalesce(lon, F.lit(0.0))
-    expr = None
-    for name, a, b, c, d in COUNTRY_BOXES:
-        cond = low.contains(name.lower()) | (lat0.between(a, b) & lon0.between(c, d))
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr.otherwise(F.lit(COUNTRY_DEFAULT))
-
-
-def place_from_text(text: Column) -> Column:
-    """Place captured by the first matching pattern, cleaned and cut to 48 characters."""
-    expr = None
-    for pattern in PLACE_PATTERNS:
-        found = F.regexp_extract(text, pattern, 1)
-        hit = F.when(text.rlike(pattern) & (found != ""), F.substring(collapse_ws(found), 1, 48))
-        expr = hit if expr is None else F.coalesce(expr, hit)
-    return expr
-
-
-def place_from_label(label: Column) -> Column:
-    """Text after the last arrow of a label, cleaned and cut to 64 characters."""
-    unicode_arrow = "→"
-    after = (F.when(label.contains(unicode_arrow), F.substring_index(label, unicode_arrow, -1))
-             .when(label.contains("->"), F.substring_index(label, "->", -1)))
-    return F.substring(collapse_ws(after), 1, 64)

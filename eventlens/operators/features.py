@@ -72,6 +72,12 @@ def actor_pair(a1: Column, a2: Column) -> Column:
     return F.concat(part(a1), F.lit(" -> "), part(a2))
 
 
+def mentions_attacker(text: Column, terms: list[str], words: list[str]) -> Column:
+    """True when lower-cased ``text`` contains any of ``terms``, or any of ``words`` as a whole word."""
+    found = rules.any_term(text, terms)
+    return found | rules.any_term(text, words, whole_words=True) if words else found
+
+
 def add_actor_features(df: DataFrame) -> DataFrame:
     """``attacker_category``, ``actor_pair`` and the five ``attacker_is_*`` mention flags."""
     combined = attacker_text(df)
@@ -80,10 +86,7 @@ def add_actor_features(df: DataFrame) -> DataFrame:
         "actor_pair": actor_pair(F.col("actor1"), F.col("actor2")),
     }
     for name, terms, words in ATTACKER_FLAGS:
-        cond = rules.any_term(combined, terms)
-        if words:
-            cond = cond | rules.any_term(combined, words, whole_words=True)
-        cols[name] = cond.cast("int")
+        cols[name] = mentions_attacker(combined, terms, words).cast("int")
     return df.withColumns(cols)
 
 

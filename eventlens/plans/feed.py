@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions import rules
-from eventlens.functions.geo import city_from_coords, infer_country
 from eventlens.functions.jsonish import distinct_names, first_source_url, keywords_from_tags
 from eventlens.functions.numbers import first_digits
 from eventlens.operators import feed, features
+from eventlens.operators.places import add_place, known_places
 from eventlens.plans import duck
 from eventlens.plans.daily import BUILD_DAILY_PANEL_SQL, daily_panel
 from eventlens.plans.events import event_table, with_events
@@ -27,14 +27,22 @@ def details(spark: SparkSession, root: str) -> DataFrame:
     return feed.incident_details(read_table(spark, root, "incident_reports"))
 
 
+def places(spark: SparkSession, root: str) -> DataFrame:
+    """Known places of the region, from the located reports of the two event feeds that name theirs."""
+    columns = ["location", "country", "latitude", "longitude"]
+    return known_places(read_table(spark, root, "acled_events").select(*columns)
+                        .unionByName(read_table(spark, root, "gdeltcloud_events")
+                                     .select(*[F.col(f"geo.{c}").alias(c) for c in columns])))
+
+
 def feed_records(spark: SparkSession, root: str) -> DataFrame:
     """All feed records of the four sources, in feed source order."""
-    d = details(spark, root)
+    d, known = details(spark, root), places(spark, root)
     return feed.union_feed([
-        feed.map_strike_records(read_table(spark, root, "map_strikes"), d),
-        feed.map_target_records(read_table(spark, root, "map_targets"), d),
-        feed.strike_log_records(read_table(spark, root, "strike_log")),
-        feed.provider_records(read_table(spark, root, "gdeltcloud_events")),
+        feed.map_strike_records(read_table(spark, root, "map_strikes"), d, known),
+        feed.map_target_records(read_table(spark, root, "map_targets"), d, known),
+        feed.strike_log_records(read_table(spark, root, "strike_log"), known),
+        feed.provider_records(read_table(spark, root, "gdeltcloud_events"), known),
     ])
 
 
@@ -57,25 +65,26 @@ def enrich_from_details(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_map_strikes(spark: SparkSession, root: str) -> DataFrame:
     """In-period map strikes as feed records placed at their target."""
-    return feed.map_strike_records(read_table(spark, root, "map_strikes"), details(spark, root)).select(
-        *feed.FEED_COLUMNS)
+    return feed.map_strike_records(read_table(spark, root, "map_strikes"), details(spark, root),
+                                   places(spark, root)).select(*feed.FEED_COLUMNS)
 
 
 def feed_map_targets(spark: SparkSession, root: str) -> DataFrame:
     """Struck, destroyed or damaged map targets as feed records."""
-    return feed.map_target_records(read_table(spark, root, "map_targets"), details(spark, root)).select(
-        *feed.FEED_COLUMNS)
+    return feed.map_target_records(read_table(spark, root, "map_targets"), details(spark, root),
+                                   places(spark, root)).select(*feed.FEED_COLUMNS)
 
 
 def feed_strike_log(spark: SparkSession, root: str) -> DataFrame:
     """Strike-tracker rows as feed records with fatalities, confidence, severity, place, country and actors."""
-    return feed.strike_log_records(read_table(spark, root, "strike_log")).select(
+    return feed.strike_log_records(read_table(spark, root, "strike_log"), places(spark, root)).select(
         *feed.FEED_COLUMNS, *feed.NESTED_COLUMNS)
 
 
 def feed_gdeltcloud(spark: SparkSession, root: str) -> DataFrame:
     """Provider-coded events of the period as feed records."""
-    return feed.provider_records(read_table(spark, root, "gdeltcloud_events")).select(*feed.FEED_COLUMNS)
+    return feed.provider_records(read_table(spark, root, "gdeltcloud_events"), places(spark, root)).select(
+        *feed.FEED_COLUMNS)
 
 
 def export_event_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -149,21 +158,23 @@ def tag_event_kind(spark: SparkSession, root: str) -> DataFrame:
     return triples.withColumn("kind", feed.event_kind(F.col("type"), F.col("category"), F.col("label")))
 
 
-def infer_country_job(spark: SparkSession, root: str) -> DataFrame:
-    """Country of each in-period strike report from its text and coordinates."""
+def placed_strikes(spark: SparkSession, root: str) -> DataFrame:
     log = read_table(spark, root, "strike_log")
-    desc = feed.strike_description(log)
-    return log.select(F.col("Event_ID").alias("id"), "Latitude", "Longitude", desc.alias("text"),
-                      infer_country(F.col("Latitude"), F.col("Longitude"), desc).alias("country"))
+    rows = log.select(F.col("Event_ID").alias("id"), "Latitude", "Longitude",
+                      F.concat_ws(" ", "Target_Description", "Escalation_Context").alias("text"))
+    return add_place(rows, places(spark, root), "Latitude", "Longitude", "text")
 
 
-def infer_location_job(spark: SparkSession, root: str) -> DataFrame:
-    """Place name of each strike report from its text patterns or city boxes, else a default."""
-    log = read_table(spark, root, "strike_log")
-    desc = feed.strike_description(log)
-    return log.select(F.col("Event_ID").alias("id"), "Latitude", "Longitude", desc.alias("text"),
-                      city_from_coords(F.col("Latitude"), F.col("Longitude")).alias("city_box"),
-                      feed.strike_location(desc, F.col("Latitude"), F.col("Longitude")).alias("location"))
+def infer_country(spark: SparkSession, root: str) -> DataFrame:
+    """Country of each strike report: that of the known place it names or lies nearest to, else 'Unknown'."""
+    return placed_strikes(spark, root).select(
+        "id", "Latitude", "Longitude", "text", F.coalesce("known_country", F.lit(feed.NO_PLACE)).alias("country"))
+
+
+def infer_location(spark: SparkSession, root: str) -> DataFrame:
+    """Place of each strike report: the known place it names or lies nearest to, else 'Unknown'."""
+    return placed_strikes(spark, root).select(
+        "id", "Latitude", "Longitude", "text", F.coalesce("known_place", F.lit(feed.NO_PLACE)).alias("location"))
 
 
 def extract_actors(spark: SparkSession, root: str) -> DataFrame:
@@ -225,20 +236,12 @@ SELECT fatalities, confidence, {_grade_sql('fatalities', 'confidence')} AS sever
 
 _IN_BOX = "{lat} IS NOT NULL AND {lon} IS NOT NULL AND {lat} BETWEEN 12 AND 42 AND {lon} BETWEEN 12 AND 76"
 
-FEED_GDELTCLOUD_SQL = f"""
+# The columns of the provider's feed records that follow from its own fields alone.
+PROVIDER_RECORDS_SQL = f"""
 SELECT id, event_date AS date, '00:00Z' AS time, {_kind_sql('subcategory', 'category', 'summary')} AS type,
-  {_grade_sql('f', 'c')} AS severity,
-  coalesce(nullif(title, ''), initcap_kind || ' - ' || coalesce(geo.location, 'None')) AS title,
-  coalesce(nullif(geo.location, ''), nullif(geo.country, ''), 'Geocoded location') AS location,
-  coalesce(nullif(geo.country, ''), nullif(query_country, ''), 'Unknown') AS country,
-  round_even(geo.latitude, 5) AS lat, round_even(geo.longitude, 5) AS lon, f AS fatalities,
-  CAST(0 AS BIGINT) AS injured, round_even(c, 3) AS confidence,
-  CASE WHEN length(s) > 420 THEN substr(s, 1, 420) || '...' ELSE s END AS summary, 'GDELT' AS source
-FROM (SELECT *, {_PROVIDER_FAT} AS f, {_PROVIDER_CONF} AS c,
-        trim(regexp_replace(coalesce(nullif(summary, ''), nullif(title, ''), ''), '[{duck.WS_CLASS}]+', ' ', 'g')) AS s,
-        upper(substr({_kind_sql('subcategory', 'category', 'summary')}, 1, 1))
-          || lower(substr({_kind_sql('subcategory', 'category', 'summary')}, 2)) AS initcap_kind
-      FROM gdeltcloud_events
+  {_grade_sql('f', 'c')} AS severity, round_even(geo.latitude, 5) AS lat, round_even(geo.longitude, 5) AS lon,
+  f AS fatalities, CAST(0 AS BIGINT) AS injured, round_even(c, 3) AS confidence, 'GDELT' AS source
+FROM (SELECT *, {_PROVIDER_FAT} AS f, {_PROVIDER_CONF} AS c FROM gdeltcloud_events
       WHERE event_date BETWEEN '2026-01-01' AND '2026-12-31'
         AND {_IN_BOX.format(lat='geo.latitude', lon='geo.longitude')})"""
 

@@ -65,7 +65,6 @@ CASES = [
     (feed.score_verification, feed.SCORE_VERIFICATION_SQL),
     (feed.tag_event_kind, feed.TAG_EVENT_KIND_SQL),
     (feed.grade_severity, feed.GRADE_SEVERITY_SQL),
-    (feed.feed_gdeltcloud, feed.FEED_GDELTCLOUD_SQL),
     (feed.drop_index, feed.DROP_INDEX_SQL),
     (feed.latest_threat_level, feed.LATEST_THREAT_LEVEL_SQL),
     (feed.extract_actors, feed.EXTRACT_ACTORS_SQL),
@@ -94,3 +93,11 @@ def test_detail_lookup_matches_sql(spark, data_dir):
     for root in _folders(data_dir):
         result = diff(feed.enrich_from_details(spark, root), duck_connection(root), feed.enrich_from_details_sql(root))
         assert result[4] == 0 and result[5] == 0, (root, result)
+
+
+def test_provider_records_match_sql(spark, data_dir):
+    for root in _folders(data_dir):
+        con = duck_connection(root)
+        stated = con.sql(feed.PROVIDER_RECORDS_SQL).columns
+        result = diff(feed.feed_gdeltcloud(spark, root).select(*stated), con, feed.PROVIDER_RECORDS_SQL)
+        assert result[4] == 0 and result[5] == 0, (root, result)
