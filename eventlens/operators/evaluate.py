@@ -16,6 +16,7 @@ from eventlens.operators.joins import join_bounded
 
 SWEEP_FIRST, SWEEP_LAST = 5, 95          # thresholds i/100 for i in 5..95
 HISTOGRAM_BINS = 20
+FEATURE_BINS = 25
 RESIDUAL_BINS = 40
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -162,6 +163,39 @@ def class_histograms(preds: DataFrame, by: str = "by", label: str = "label", sco
                       (F.col("count") / (F.col("_rows") * F.lit(width))).alias("density"))
 
 
+def nearest_threshold(sweep: DataFrame, chosen: float, by: str = "by") -> DataFrame:
+    """Per group, the sweep row whose threshold is nearest to ``chosen``; of two equally near, the lower."""
+    gap = F.round(F.abs(F.col("threshold") - F.lit(chosen)), 9)
+    row = F.struct("threshold", "precision", "recall", "f1")
+    best = sweep.groupBy(by).agg(F.min_by(row, F.struct(gap, F.col("threshold"))).alias("_best"))
+    return best.select(by, F.lit(float(chosen)).alias("chosen"), "_best.*")
+
+
+def feature_histograms(df: DataFrame, label: str, features: list[str], bins: int = FEATURE_BINS) -> DataFrame:
+    """Density of each feature within each class, over equal bins from the class's lowest to its highest value.
+
+    NULLs are left out, and a class without values gives no rows. A constant
+    feature gets a range of one unit around its value. Rows are counted per
+    distinct value first, so the ranges meet counts, not rows.
+    """
+    values = df.select(F.col(label).cast("int").alias("label"), F.inline(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features])))
+    counts = (values.filter(F.col("value").isNotNull()).groupBy("feature", "label", "value")
+              .agg(F.count(F.lit(1)).alias("_n")))
+    flat = F.when(F.min("value") == F.max("value"), F.lit(0.5)).otherwise(F.lit(0.0))
+    ranges = counts.groupBy("feature", "label").agg(
+        (F.min("value") - flat).alias("low"), (F.max("value") + flat).alias("high"), F.sum("_n").alias("_rows"))
+    span = F.col("high") - F.col("low")
+    found = F.least(F.floor(bins * (F.col("value") - F.col("low")) / span), F.lit(bins - 1)).cast("int")
+    binned = (counts.join(ranges, ["feature", "label"]).groupBy("feature", "label", found.alias("bin"))
+              .agg(F.sum("_n").alias("count")))
+    grid = ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+    count = F.coalesce("count", F.lit(0)).cast("bigint")
+    return grid.join(binned, ["feature", "label", "bin"], "left").select(
+        "feature", "label", "bin", (F.col("low") + F.col("bin") * span / bins).alias("bin_start"),
+        count.alias("count"), (count / (F.col("_rows") * span / bins)).alias("density"))
+
+
 def regression_metrics(preds: DataFrame, by: str = "by", truth: str = "truth",
                        prediction: str = "prediction") -> DataFrame:
     """RMSE, MAE, R² (NULL when the truth is constant) and MAE in fatalities after expm1."""

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from eventlens.functions import rules
 from eventlens.functions.numbers import zero_if_null
@@ -44,6 +45,11 @@ ATTACKER_FLAGS = [
     ("attacker_is_us", ["american"], ["united states", "u.s", "us", "usa"]),
 ]
 
+# Columns that identify an event, hold its text or give its outcome away.
+NOT_FEATURES = ["event_id", "event_date", "fatalities", "target_msi", "has_fatalities", "fatality_positive",
+                "split_recommended", "text_clean"]
+FEATURE_PROFILES = ["full", "core_interpretable"]
+
 ACTOR_PAIR_WIDTH = 80
 
 # Text columns that models treat as categories; blanks become 'unknown'.
@@ -134,3 +140,17 @@ def prepare_event_rows(events: DataFrame) -> DataFrame:
         "has_fatalities": F.coalesce(F.col("has_fatalities").cast("int"), F.lit(0)),
         "text_clean": clean_text(F.col("text")),
     }).withColumn("fatality_positive", (F.col("fatalities") > 0).cast("int"))
+
+
+def profile_features(table: DataFrame, profile: str) -> list[tuple[str, str]]:
+    """(column, role) of each feature that ``profile`` takes from ``table``, in column order.
+
+    Identity, outcome and raw text columns never count as features. The role
+    is ``numeric`` for numbers and booleans, else ``categorical``.
+    """
+    def wanted(name: str) -> bool:
+        return name not in NOT_FEATURES and not (
+            profile == "core_interpretable" and (name == "actor_pair" or name.startswith("emb_pca_")))
+
+    return [(f.name, "numeric" if isinstance(f.dataType, (NumericType, BooleanType)) else "categorical")
+            for f in table.schema if wanted(f.name)]

@@ -24,6 +24,7 @@ SEPARATION_TOP = 18
 CORRELATION_TOP = 8
 ERROR_TOP = 10
 CATEGORY_TOP = 5
+HISTOGRAM_TOP = 4
 
 
 def rule_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -79,6 +80,11 @@ def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
     return evaluate.threshold_sweep(rule_scores(spark, root))
 
 
+def nearest_threshold(spark: SparkSession, root: str, chosen: float = 0.5) -> DataFrame:
+    """What a ``chosen`` decision threshold gives: precision, recall and F1 at the nearest one of the sweep, per group."""
+    return evaluate.nearest_threshold(threshold_sweep(spark, root), chosen)
+
+
 def class_histograms(spark: SparkSession, root: str) -> DataFrame:
     """Per-class density histograms of scores on fixed bins."""
     return evaluate.class_histograms(rule_scores(spark, root))
@@ -120,6 +126,13 @@ def class_correlations(spark: SparkSession, root: str) -> DataFrame:
     return evaluate.class_correlations(design, "label", [r.feature for r in top])
 
 
+def feature_histograms(spark: SparkSession, root: str) -> DataFrame:
+    """How the features that best separate lethal from other events are distributed within each class."""
+    design, names = separation_design(spark, root)
+    top = top_separated(design, names, HISTOGRAM_TOP).orderBy("rank").select("feature").collect()
+    return evaluate.feature_histograms(design, "label", [r.feature for r in top])
+
+
 def best_models(spark: SparkSession, root: str) -> DataFrame:
     """Winning model per metric and a leaderboard, from a metrics table."""
     scores = rule_scores(spark, root)
@@ -317,3 +330,7 @@ SELECT kind, CAST(rank AS INTEGER) AS rank, event_type, count FROM (
   SELECT kind, event_type, count, row_number() OVER (PARTITION BY kind ORDER BY count DESC, event_type) AS rank
   FROM (SELECT kind, coalesce(event_type, 'unknown') AS event_type, count(*) AS count FROM errs
         WHERE kind IS NOT NULL GROUP BY 1, 2)) WHERE rank <= 5"""
+
+NEAREST_THRESHOLD_SQL = f"""
+SELECT "by", CAST(0.5 AS DOUBLE) AS chosen, threshold, precision, recall, f1 FROM ({THRESHOLD_SWEEP_SQL})
+QUALIFY row_number() OVER (PARTITION BY "by" ORDER BY round(abs(threshold - 0.5), 9), threshold) = 1"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import rules
 from eventlens.operators import conform, features, history, keys
+from eventlens.operators.embed import EMBEDDING_COLUMNS
 from eventlens.plans import duck
 from eventlens.plans.events import event_table, with_events
 from eventlens.sources.sinks import read_stored, store_table
@@ -144,6 +145,18 @@ def model_views(spark: SparkSession, root: str) -> DataFrame:
     return read_stored(spark, "model_view_text", scope=root)
 
 
+def select_features(spark: SparkSession, root: str) -> DataFrame:
+    """The features of each profile in the text view with its text embeddings, and the role of each.
+
+    Only the schema decides, so the embeddings are not computed: their
+    columns stand empty.
+    """
+    view = model_view(model_table(spark, root), "text").drop("row_key")
+    table = view.withColumns({c: F.lit(None).cast("double") for c in EMBEDDING_COLUMNS})
+    rows = [(p, name, role) for p in features.FEATURE_PROFILES for name, role in features.profile_features(table, p)]
+    return spark.createDataFrame(rows, "profile string, feature string, role string")
+
+
 def split_temporal(spark: SparkSession, root: str) -> DataFrame:
     """Rows and positives per task and split of the time-based train/test cut."""
     ev = event_table(spark, root).withColumn("_pos", (F.col("fatalities") > 0).cast("int"))

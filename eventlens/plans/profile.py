@@ -28,6 +28,17 @@ def lethality_summary(spark: SparkSession, root: str) -> DataFrame:
     return profile.lethality_summary(ev, ["source", "month"])
 
 
+def lethality_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Lethality of attack-like events in 2026 against that of all other years."""
+    this_year = (F.col("event_date") >= F.lit(YEAR_START).cast("date")) & (F.col("event_date") < F.lit(YEAR_END).cast("date"))
+    ev = attack_events(spark, root).select(
+        F.when(this_year, F.lit("2026")).otherwise(F.lit("2024-2025")).alias("period"),
+        F.greatest(F.coalesce("fatalities", F.lit(0.0)), F.lit(0.0)).alias("fatalities"))
+    summary = profile.lethality_summary(ev, ["period"])
+    return summary.select("period", "rows", (F.col("rows") - F.col("lethal")).alias("zeros"), "lethal", "lethal_rate",
+                          F.col("total_fatalities").alias("fatalities"))
+
+
 def lethality_by_weapon(spark: SparkSession, root: str) -> DataFrame:
     """Among attack-like events of 2026, how many were lethal, by weapon type, most lethal share first.
 
@@ -103,3 +114,11 @@ FROM (SELECT weapon_type, COUNT(*) AS rows, COUNT(*) FILTER (WHERE fatalities >
       WHERE attack_like_event = 1 AND event_date >= DATE '{YEAR_START}' AND event_date < DATE '{YEAR_END}'
       GROUP BY 1)
 """)
+
+LETHALITY_BY_PERIOD_SQL = with_events(f"""
+SELECT CASE WHEN event_date >= DATE '{YEAR_START}' AND event_date < DATE '{YEAR_END}' THEN '2026' ELSE '2024-2025' END
+    AS period, COUNT(*) AS rows, COUNT(*) - COUNT(*) FILTER (WHERE fatalities > 0) AS zeros,
+  COUNT(*) FILTER (WHERE fatalities > 0) AS lethal, (COUNT(*) FILTER (WHERE fatalities > 0)) / COUNT(*) AS lethal_rate,
+  SUM(greatest(coalesce(fatalities, 0.0), 0.0)) AS fatalities
+FROM event_table WHERE attack_like_event = 1 GROUP BY 1
+""")

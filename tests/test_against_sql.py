@@ -42,6 +42,7 @@ CASES = [
     (daily.join_media_grid, daily.JOIN_MEDIA_GRID_SQL),
     (profile.dataset_snapshot, profile.DATASET_SNAPSHOT_SQL),
     (profile.lethality_summary, profile.LETHALITY_SUMMARY_SQL),
+    (profile.lethality_by_period, profile.LETHALITY_BY_PERIOD_SQL),
     (profile.class_balance, profile.CLASS_BALANCE_SQL),
     (profile.top_categories, profile.TOP_CATEGORIES_SQL),
     (features.tag_attacker_category, features.TAG_ATTACKER_CATEGORY_SQL),
@@ -55,6 +56,7 @@ CASES = [
     (evaluate.pr_curve, evaluate.PR_CURVE_SQL),
     (evaluate.confusion_matrix, evaluate.CONFUSION_MATRIX_SQL),
     (evaluate.threshold_sweep, evaluate.THRESHOLD_SWEEP_SQL),
+    (evaluate.nearest_threshold, evaluate.NEAREST_THRESHOLD_SQL),
     (evaluate.class_histograms, evaluate.CLASS_HISTOGRAMS_SQL),
     (evaluate.regression_metrics, evaluate.REGRESSION_METRICS_SQL),
     (evaluate.residual_profile, evaluate.RESIDUAL_PROFILE_SQL),
