@@ -1,26 +1,29 @@
 """Preprocessing fitted on training rows: median imputation, z-scores and one-hot levels.
 
-Fitting reduces the training rows to statistics — one row per numeric
-feature and one row per (categorical feature, level) — which are the only
-results brought to the driver. They become the literals of one
-``SQLTransformer`` statement, so the fitted preprocessing is an ordinary
-pipeline stage: it runs as native column expressions, and it is saved and
-reloaded together with the model that follows it.
+Numeric statistics become the literals of one ``SQLTransformer``. The levels
+of the categorical features stay a table: rows find the position of their
+level by a join, and the positions become one sparse vector. Only the levels
+that are columns of the fitted model, and so have a coefficient each, are
+brought to the driver; rare levels never are.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators import scan
+from eventlens.session import cut_lineage
 
 MIN_FREQUENCY = 5
 INFREQUENT = "infrequent_sklearn"
+# A level table of at most this many rows is shipped to every task; a larger one is joined by shuffle.
+BROADCAST_LEVELS = 100_000
 
 # Numeric and categorical features of the structured view.
 NUMERIC_FEATURES = [
@@ -40,14 +43,14 @@ SEVERITY_FEATURES = [
 
 def category_value(col: str) -> F.Column:
     """Trimmed text; NULL or empty as 'unknown'."""
-    c = F.trim(F.col(col).cast("string"))
+    c = F.trim(F.col(_ident(col)).cast("string"))
     return F.coalesce(F.nullif(c, F.lit("")), F.lit("unknown"))
 
 
 def numeric_stats(train: DataFrame, cols: list[str]) -> DataFrame:
     """Per feature: exact median of non-NULL values, then mean and population deviation after imputation."""
     long = train.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in cols])))
+        F.struct(F.lit(c).alias("feature"), F.col(_ident(c)).cast("double").alias("value")) for c in cols])))
     medians = scan.exact_quantiles(long, "value", [0.5], keys=["feature"]).select(
         "feature", F.col("value").alias("median"))
     # A feature with no values at all imputes 0.
@@ -79,69 +82,93 @@ def level_table(train: DataFrame, cols: list[str], min_frequency: int = MIN_FREQ
 
 @dataclass
 class Encoding:
-    """Fitted preprocessing as a pipeline stage plus the encoded column names, in order."""
-    stage: SQLTransformer
-    columns: list[str]
+    """Fitted preprocessing: ``transform`` adds the ``features`` vector, ``columns`` names its entries in order.
 
+    ``levels`` has one row per training level: slot (number of its feature),
+    feature, level, position within the feature's entries and is_mode.
+    """
+    numbers: SQLTransformer
+    levels: DataFrame
+    vectors: PipelineModel
+    columns: list[str]
 
-def _quote(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    def transform(self, df: DataFrame) -> DataFrame:
+        """``df`` with ``features``; a level not seen in training encodes as all zeros."""
+        rows = self.numbers.transform(df)
+        small = self.levels.count() <= BROADCAST_LEVELS
+        for c in feature_slots(self.levels):
+            own = self.levels.filter(F.col("slot") == c.slot).select(
+                F.col("level").alias("_level"), F.col("position").cast("double").alias("_position"))
+            text = F.coalesce(F.nullif(F.trim(F.col(_ident(c.feature)).cast("string")), F.lit("")), F.lit(c.mode))
+            rows = rows.join(F.broadcast(own) if small else own, text == F.col("_level"), "left")
+            rows = rows.withColumn(f"_cat_{c.slot}", F.coalesce("_position", F.lit(float(c.size)))) \
+                .drop("_level", "_position")
+        return self.vectors.transform(rows).select(*[F.col(_ident(c)) for c in df.columns], "features")
+
+    def save(self, path: str) -> None:
+        self.numbers.write().overwrite().save(f"{path}/numbers")
+        self.vectors.write().overwrite().save(f"{path}/vectors")
+        self.levels.write.mode("overwrite").parquet(f"{path}/levels")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Encoding:
+        """A saved encoding, ready to transform; the names of its columns are not kept."""
+        levels = spark.read.parquet(f"{path}/levels")
+        return cls(SQLTransformer.load(f"{path}/numbers"), levels, PipelineModel.load(f"{path}/vectors"), [])
 
 
 def _ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def fit_encoding(train: DataFrame, numeric: list[str], categorical: list[str], scale: bool = True,
-                 min_frequency: int = MIN_FREQUENCY) -> Encoding:
-    """Fit imputation, optional z-scores and one-hot levels on ``train``.
+def feature_slots(levels: DataFrame) -> list:
+    """Per categorical feature, in order: slot, feature, most frequent level and number of vector entries."""
+    return levels.groupBy("slot", "feature").agg(
+        F.max(F.when(F.col("is_mode"), F.col("level"))).alias("mode"),
+        (F.max("position") + 1).alias("size")).orderBy("slot").collect()
+
 
-    Levels of a feature are ordered by level text with the shared
-    infrequent column last; a level not seen in training encodes as all
-    zeros. Input columns are carried through unchanged.
+def numbered_levels(train: DataFrame, categorical: list[str], min_frequency: int) -> tuple[DataFrame, list[str]]:
+    """The level table with each level's position, and the names of all positions in order.
+
+    Kept levels are numbered in text order; the rare levels of a feature
+    share the position after them.
     """
-    exprs, names = [], []
-    if numeric:
-        stats = {r.feature: r for r in numeric_stats(train, numeric).collect()}
-        for c in numeric:
-            s = stats[c]
-            x = f"coalesce(CAST({_ident(c)} AS DOUBLE), {float(s.median)!r})"
-            if scale:
-                x = f"(({x}) - {float(s.mean)!r}) / {float(s.scale)!r}"
-            name = f"num__{c}"
-            exprs.append(f"{x} AS {_ident(name)}")
-            names.append(name)
-    if categorical:
-        levels = level_table(train, categorical, min_frequency).collect()
-        for c in categorical:
-            rows = sorted((r for r in levels if r.feature == c), key=lambda r: r.level)
-            mode = next((r.level for r in rows if r.is_mode), "unknown")
-            value = f"coalesce(nullif(trim(CAST({_ident(c)} AS STRING)), ''), {_quote(mode)})"
-            for r in rows:
-                if r.kept:
-                    exprs.append(f"CASE WHEN {value} = {_quote(r.level)} THEN 1.0 ELSE 0.0 END AS {_ident(r.column)}")
-                    names.append(r.column)
-            rare = [r.level for r in rows if not r.kept]
-            if rare:
-                in_list = ", ".join(_quote(v) for v in rare)
-                name = f"cat__{c}_{INFREQUENT}"
-                exprs.append(f"CASE WHEN {value} IN ({in_list}) THEN 1.0 ELSE 0.0 END AS {_ident(name)}")
-                names.append(name)
-    select = ", ".join(["*"] + exprs)
-    return Encoding(SQLTransformer(statement=f"SELECT {select} FROM __THIS__"), names)
-
-
-def design_pipeline(encoding: Encoding, estimator) -> Pipeline:
-    """Encoding, assembly into ``features``, then the estimator."""
-    assembler = VectorAssembler(inputCols=encoding.columns, outputCol="features", handleInvalid="keep")
-    return Pipeline(stages=[encoding.stage, assembler, estimator])
+    table = cut_lineage(level_table(train, categorical, min_frequency))
+    slot = F.array_position(F.array(*[F.lit(c) for c in categorical]), F.col("feature")).cast("int") - 1
+    table = table.withColumn("slot", slot)
+    # One row per column of the fitted model.
+    kept = table.filter("kept").withColumn("position", F.row_number().over(
+        Window.partitionBy("slot").orderBy("level")) - 1)
+    names = [(r.slot, r.position, r.column) for r in kept.select("slot", "position", "column").collect()]
+    after = [sum(1 for n in names if n[0] == i) for i in range(len(categorical))]
+    rare = table.filter(~F.col("kept")).withColumn("position", F.array(*[F.lit(n) for n in after])[F.col("slot")])
+    names += [(r.slot, after[r.slot], r.column) for r in rare.select("slot", "column").distinct().collect()]
+    levels = kept.unionByName(rare).select("slot", "feature", "level", "position", "is_mode")
+    return cut_lineage(levels), [column for _, _, column in sorted(names)]
 
 
-def encoded_matrix(encoding: Encoding, df: DataFrame) -> DataFrame:
-    """Rows of ``df`` with the encoded feature columns gathered into one ``x`` array."""
-    enc = encoding.stage.transform(df)
-    return enc.withColumn("x", F.array(*[F.col(_ident(c)) for c in encoding.columns]))
+def fit_encoding(train: DataFrame, numeric: list[str], categorical: list[str], scale: bool = True,
+                 min_frequency: int = MIN_FREQUENCY) -> Encoding:
+    """Fit imputation, optional z-scores and one-hot levels on ``train``, which has at least one row."""
+    stats = {r.feature: r for r in numeric_stats(train, numeric).collect()}
+    exprs = []
+    for i, c in enumerate(numeric):
+        s = stats[c]
+        x = f"coalesce(CAST({_ident(c)} AS DOUBLE), {float(s.median)!r})"
+        exprs.append(f"(({x}) - {float(s.mean)!r}) / {float(s.scale)!r} AS _num_{i}" if scale else f"{x} AS _num_{i}")
+    numbers = SQLTransformer(statement=f"SELECT {', '.join(['*', *exprs])} FROM __THIS__")
+    levels, names = numbered_levels(train, categorical, min_frequency)
+    slots = feature_slots(levels)
+    cats, hots = [f"_cat_{c.slot}" for c in slots], [f"_hot_{c.slot}" for c in slots]
+    # The largest position of each feature tells the encoder its size; the size itself then encodes as zeros.
+    largest = train.sparkSession.createDataFrame([[float(c.size - 1) for c in slots]], cats)
+    one_hot = OneHotEncoder(inputCols=cats, outputCols=hots, handleInvalid="keep", dropLast=True).fit(largest)
+    assembler = VectorAssembler(inputCols=[f"_num_{i}" for i in range(len(numeric))] + hots, outputCol="features",
+                                handleInvalid="keep")
+    return Encoding(numbers, levels, PipelineModel([one_hot, assembler]), [f"num__{c}" for c in numeric] + names)
 
 
-def load_pipeline(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def encoded_matrix(encoding: Encoding, df: DataFrame) -> DataFrame:
+    """Rows of ``df`` with the encoded features as one ``x`` array."""
+    return encoding.transform(df).withColumn("x", vector_to_array("features")).drop("features")

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -133,8 +135,10 @@ def train_fatality_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Fit the main L1 model, save it with its preprocessing, and store predictions, coefficients and metrics."""
     rows = classification_rows(spark, root)
     model, enc = _fit_main(_train(rows))
-    model.write().overwrite().save(output_path(spark, "models", scope_of(root), "fatality_logistic"))
-    pred = classify.positive_probability(model.transform(_test(rows)), "fatality_probability")
+    path = output_path(spark, "models", scope_of(root), "fatality_logistic")
+    model.write().overwrite().save(f"{path}/model")
+    enc.save(f"{path}/encoding")
+    pred = classify.positive_probability(model.transform(enc.transform(_test(rows))), "fatality_probability")
     pred = pred.select("row_key", "event_id", "event_date", "source", F.col("label").alias("fatality_positive"),
                        "fatality_probability")
     pred = _predictions(pred, "fatality_probability")
@@ -150,16 +154,17 @@ def train_fatality_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def score_events(spark: SparkSession, root: str) -> DataFrame:
     """Reload the saved classifier (fitting it first when absent) and score every attack-like modelling row."""
-    from pyspark.ml import PipelineModel
-
     path = output_path(spark, "models", scope_of(root), "fatality_logistic")
     try:
-        model = PipelineModel.load(path)
-    except Exception:
+        enc = preprocess.Encoding.load(spark, f"{path}/encoding")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         train_fatality_classifier(spark, root)
-        model = PipelineModel.load(path)
+        enc = preprocess.Encoding.load(spark, f"{path}/encoding")
+    model = LogisticRegressionModel.load(f"{path}/model")
     rows = modelling_rows(spark, root)
-    pred = classify.positive_probability(model.transform(rows), "fatality_probability")
+    pred = classify.positive_probability(model.transform(enc.transform(rows)), "fatality_probability")
     return _predictions(pred.select("row_key", *EVENT_COLUMNS, F.col("label").alias("fatality_positive"),
                                     "fatality_probability"), "fatality_probability")
 
@@ -197,7 +202,7 @@ def logistic_sweep(spark: SparkSession, root: str) -> DataFrame:
     metrics, preds, coefs = [], None, []
     for config, model in zip(configs, models):
         split_kind, train, test, enc, variant, profile, c_value, penalty, weighted = config
-        pred = classify.positive_probability(model.transform(test), "probability_1").select(
+        pred = classify.positive_probability(model.transform(enc.transform(test)), "probability_1").select(
             F.lit(variant).alias("variant"), F.lit(split_kind).alias("split_kind"), "row_key", "label",
             F.col("probability_1").alias("probability"))
         preds = pred if preds is None else preds.unionByName(pred)
@@ -273,7 +278,7 @@ def gaussian_nb(spark: SparkSession, root: str) -> DataFrame:
     train = _train(rows)
     enc = preprocess.fit_encoding(train, CORE_NUMERIC, CORE_CATEGORICAL, scale=True)
     model = classify.fit_gaussian_nb(train, enc)
-    pred = classify.positive_probability(model.transform(_test(rows)), "probability_1")
+    pred = classify.positive_probability(model.transform(enc.transform(_test(rows))), "probability_1")
     return _predictions(pred.select("row_key", F.col("label").alias("fatality_positive"),
                                     F.col("probability_1").alias("probability")))
 
@@ -330,14 +335,14 @@ def compare_classifiers(spark: SparkSession, root: str) -> DataFrame:
     rows = classification_rows(spark, root)
     train, test = _train(rows), _test(rows)
     best = tune_knn(spark, root).filter("best_by_ap").first()
-    logit, _ = _fit_main(train)
-    lp = classify.positive_probability(logit.transform(test), "p1")
+    logit, logit_enc = _fit_main(train)
+    lp = classify.positive_probability(logit.transform(logit_enc.transform(test)), "p1")
     scaled_enc = preprocess.fit_encoding(train, CORE_NUMERIC, CORE_CATEGORICAL, scale=True)
     knn_enc = scaled_enc if best.scaled else preprocess.fit_encoding(train, CORE_NUMERIC, CORE_CATEGORICAL,
                                                                      scale=False)
     kp = classify.knn_scores(train, test, knn_enc, int(best.k))
     nbm = classify.fit_gaussian_nb(train, scaled_enc)
-    bp = classify.positive_probability(nbm.transform(test), "p1")
+    bp = classify.positive_probability(nbm.transform(scaled_enc.transform(test)), "p1")
     stacked = (lp.select(F.lit("logistic").alias("model"), "row_key", "label", F.col("p1").alias("probability"))
                .unionByName(kp.select(F.lit("knn").alias("model"), "row_key", "label", "probability"))
                .unionByName(bp.select(F.lit("gaussian_nb").alias("model"), "row_key", "label",
@@ -375,8 +380,8 @@ def _regressor(algorithm: str, train: DataFrame):
 def fit_regression(rows: DataFrame, algorithm: str, numeric: list[str], categorical: list[str]):
     train = _train(rows)
     enc = preprocess.fit_encoding(train, numeric, categorical, scale=True)
-    model = preprocess.design_pipeline(enc, _regressor(algorithm, train)).fit(train)
-    pred = model.transform(_test(rows)).select(
+    model = _regressor(algorithm, train).fit(cut_lineage(enc.transform(train).select("features", "target_msi")))
+    pred = model.transform(enc.transform(_test(rows))).select(
         "row_key", "target_msi", F.greatest(F.col("prediction"), F.lit(0.0)).alias("prediction"), "source",
         "weapon_type", "target_type")
     return model, enc, pred
@@ -436,7 +441,7 @@ def regression_ablation(spark: SparkSession, root: str) -> DataFrame:
     best = read_stored(spark, "regression_ablation", scope=root).filter(F.col("algorithm") == "random_forest") \
         .orderBy("rmse", "mae").first()
     model, enc = forests[(best.dataset, best.source_variant)]
-    imp = [(n, float(v)) for n, v in zip(enc.columns, model.stages[-1].featureImportances.toArray())]
+    imp = [(n, float(v)) for n, v in zip(enc.columns, model.featureImportances.toArray())]
     store_table(spark.createDataFrame(imp, "feature string, importance double"), "forest_importance", scope=root)
     return read_stored(spark, "regression_ablation", scope=root)
 

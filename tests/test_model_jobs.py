@@ -79,8 +79,7 @@ def test_logistic_solves_the_weighted_penalised_objective(spark, root, l1_ratio,
     train = rows.filter("split = 'train'")
     enc = preprocess.fit_encoding(train, models.CORE_NUMERIC, models.CORE_CATEGORICAL, scale=True)
     model = classify.fit_logistic(train, enc, c_value, l1_ratio, weighted=True)
-    lr = model.stages[-1]
-    beta, b0 = lr.coefficients.toArray(), lr.intercept
+    beta, b0 = model.coefficients.toArray(), model.intercept
     data = preprocess.encoded_matrix(enc, classify.with_weights(train, True)).select("x", "label", "weight").collect()
     x = np.array([r.x for r in data], dtype=float)
     y = np.array([r.label for r in data], dtype=float)
