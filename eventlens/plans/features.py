@@ -50,22 +50,24 @@ def keyed_events(spark: SparkSession, root: str) -> DataFrame:
     return keys.with_row_key(event_table(spark, root)).drop("copy_number")
 
 
-def model_table(spark: SparkSession, root: str) -> DataFrame:
-    """The per-event modelling table as a lazy plan."""
+def model_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The per-event modelling rows as a lazy plan, with missing coordinates still NULL for the fits to impute."""
     rows = features.prepare_event_rows(keyed_events(spark, root))
     rows = features.add_actor_features(rows)
     rows = features.add_severity_scores(rows)
     rows = features.add_calendar(rows)
     rows = history.add_history(rows)
-    rows = rows.withColumns({
-        "latitude": F.coalesce(F.col("latitude"), F.lit(0.0)),
-        "longitude": F.coalesce(F.col("longitude"), F.lit(0.0)),
-        "split_recommended": F.when(F.col("event_date") <= F.lit(HISTORICAL_END).cast("date"),
-                                    F.lit("train_historical")).otherwise(F.lit("test_2026")),
-    })
+    rows = rows.withColumn("split_recommended", F.when(
+        F.col("event_date") <= F.lit(HISTORICAL_END).cast("date"), F.lit("train_historical"))
+        .otherwise(F.lit("test_2026")))
     return rows.select(*MODEL_TABLE_COLUMNS)
 
 
+def model_table(spark: SparkSession, root: str) -> DataFrame:
+    """The published modelling table as a lazy plan, with missing coordinates as 0."""
+    return model_rows(spark, root).na.fill(0.0, ["latitude", "longitude"])
+
+
 def attack_rows(table: DataFrame) -> DataFrame:
     return table.filter(F.col("attack_like_event") == 1)
 

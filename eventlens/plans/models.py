@@ -70,7 +70,7 @@ def parallel_map(fn, items: list, workers: int = PARALLEL_FITS) -> list:
 
 def modelling_rows(spark: SparkSession, root: str) -> DataFrame:
     """Attack-like rows of the modelling table with the binary label, materialised once for fitting."""
-    table = feature_jobs.model_table(spark, root)
+    table = feature_jobs.model_rows(spark, root)
     rows = feature_jobs.attack_rows(table).withColumn("label", (F.col("fatalities") > 0).cast("int"))
     return cut_lineage(rows, spark)
 

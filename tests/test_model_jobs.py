@@ -22,6 +22,17 @@ def _matrix(enc, df, cols):
     return rows, np.array([r.x for r in rows], dtype=float)
 
 
+def test_numeric_statistics_use_known_coordinates_only(spark, root):
+    from eventlens.plans.profile import attack_events
+
+    known = [r.latitude for r in attack_events(spark, root).filter(
+        "event_date >= '2026-01-01' AND event_date < '2026-05-01'").select("latitude").collect()]
+    median = np.median([v for v in known if v is not None])
+    filled = np.array([median if v is None else v for v in known])
+    got = next(r for r in models.prepare_numeric(spark, root).collect() if r.feature == "latitude")
+    assert None in known and np.allclose([got.median, got.mean, got.std], [median, filled.mean(), filled.std()])
+
+
 def test_ridge_matches_closed_form(spark, root):
     rows = models.regression_rows(spark, root)
     model, enc, pred = models.fit_regression(rows, "ridge", *models.REGRESSION_SETS["structured"])
