@@ -10,6 +10,7 @@ brought to the driver; rare levels never are.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
@@ -92,15 +93,22 @@ class Encoding:
     vectors: PipelineModel
     columns: list[str]
 
+    @cached_property
+    def slots(self) -> list:
+        return feature_slots(self.levels)
+
+    @cached_property
+    def small(self) -> bool:
+        return self.levels.count() <= BROADCAST_LEVELS
+
     def transform(self, df: DataFrame) -> DataFrame:
         """``df`` with ``features``; a level not seen in training encodes as all zeros."""
         rows = self.numbers.transform(df)
-        small = self.levels.count() <= BROADCAST_LEVELS
-        for c in feature_slots(self.levels):
+        for c in self.slots:
             own = self.levels.filter(F.col("slot") == c.slot).select(
                 F.col("level").alias("_level"), F.col("position").cast("double").alias("_position"))
             text = F.coalesce(F.nullif(F.trim(F.col(_ident(c.feature)).cast("string")), F.lit("")), F.lit(c.mode))
-            rows = rows.join(F.broadcast(own) if small else own, text == F.col("_level"), "left")
+            rows = rows.join(F.broadcast(own) if self.small else own, text == F.col("_level"), "left")
             rows = rows.withColumn(f"_cat_{c.slot}", F.coalesce("_position", F.lit(float(c.size)))) \
                 .drop("_level", "_position")
         return self.vectors.transform(rows).select(*[F.col(_ident(c)) for c in df.columns], "features")
@@ -170,5 +178,5 @@ def fit_encoding(train: DataFrame, numeric: list[str], categorical: list[str], s
 
 
 def encoded_matrix(encoding: Encoding, df: DataFrame) -> DataFrame:
-    """Rows of ``df`` with the encoded features as one ``x`` array."""
-    return encoding.transform(df).withColumn("x", vector_to_array("features")).drop("features")
+    """Rows of ``df`` with the encoded features as one ``x`` array, materialised as searches read them repeatedly."""
+    return cut_lineage(encoding.transform(df).withColumn("x", vector_to_array("features")).drop("features"))
