@@ -194,6 +194,34 @@ def test_passages_with_changed_words(spark):
     assert set("\n".join(texts[1])[own["start"]:own["end"]].split()) <= set(shared)
 
 
+def test_passages_with_other_text_between_them(spark):
+    texts, wanted = {}, set()
+    for n, gap in enumerate((5, 20, 40, 60, 100, 300)):
+        one, two, line = words(100 + n, 60), words(200 + n, 60), words(300 + n, 30)
+        texts[2 * n] = [*words(400 + n, 30), *one, *words(500 + n, gap), *two, *words(600 + n, gap), *line]
+        texts[2 * n + 1] = [*one, *words(700 + n, gap), *two, *words(800 + n, gap), *line, *words(900 + n, 9)]
+        wanted |= {(doc, w) for doc in (2 * n, 2 * n + 1) for w in (*one, *two)}
+    # The same passages in another order.
+    parts = [words(1000 + n, 60) for n in range(3)]
+    texts[20], texts[21] = sum(parts, []), sum((parts[n] for n in (0, 2, 1)), [])
+    wanted |= {(doc, w) for doc in (20, 21) for w in texts[20]}
+    docs = spark.createDataFrame([(i, " ".join(w), "en", 1) for i, w in texts.items()], DOCS)
+    rows = passages.repeated_passages(docs).collect()
+    found = {(r["doc_id"], w) for r in rows for w in " ".join(texts[r["doc_id"]])[r["start"]:r["end"]].split()}
+    assert wanted <= found and all(r["words"] >= 50 and r["similarity"] >= 0.8 for r in rows)
+
+
+def test_paired_words_are_a_longest_common_subsequence():
+    draw = random.Random(8)
+    for size in (0, 1, 30, 300):
+        a, b = ([draw.randint(0, 9) for _ in range(size)] for _ in range(2))
+        pairs = passages.paired_words(a, b)
+        assert len(pairs) == decontaminate.common_length(a, b) and all(a[i] == b[j] for i, j in pairs)
+        assert all(i < k and j < m for (i, j), (k, m) in zip(pairs, pairs[1:]))
+    a = [draw.randint(0, 10**6) for _ in range(5000)]
+    assert len(passages.paired_words(a, a[:2000] + [-1] * 100 + a[2000:])) == 5000
+
+
 def test_chains_equal_best_of_all_subsets():
     draw = random.Random(6)
     matches = sorted({(draw.randint(0, 40), draw.randint(0, 40)) for _ in range(9)})
