@@ -83,9 +83,12 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without those that the toxicity model rejects; it learns from the labelled ones among them."""
+    """Documents without those that the toxicity model rejects; it learns from the labelled ones among them.
+
+    All stay if the labels don't show what sets toxic texts apart.
+    """
     model = fit_toxicity(docs, read_table(spark, root, "labels"))
-    return docs.filter(toxicity_score(model, docs["text"]) < 0.5)
+    return docs.filter(toxicity_score(model, docs["text"]) < 0.5) if model.tells_apart else docs
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

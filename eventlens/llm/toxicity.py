@@ -63,6 +63,11 @@ class ToxicityModel:
     words: dict[str, float]
     stems: dict[str, float]
 
+    @property
+    def tells_apart(self) -> bool:
+        """Whether anything in a text changes its score. Examples of one class alone, or none, teach no difference."""
+        return bool(self.words or self.stems)
+
     def score(self, text: str | None) -> float:
         words = words_of(text)
         held = [self.words[w] for w in self.words.keys() & words] + [
@@ -139,14 +144,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_RO
     """Fit on ``docs`` (``doc_id``, ``text``) with ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     At most ``max_rows`` labelled documents are used, chosen by the hash of
-    their id, so memory doesn't grow with the corpus. Rows with a null id
-    or label, and labels other than 0 and 1, are left out; without any
-    labels the model scores every text 0.5.
+    their id, so memory doesn't grow with the corpus. Labels of other
+    documents, rows with a null id or label, and labels other than 0 and 1
+    are left out; without any labels the model scores every text 0.5.
     """
+    docs = columns_named(docs, {"doc_id": "long", "text": "string"})
     chosen = (columns_named(labels, {"doc_id": "long", "toxic": "int"}).filter("doc_id is not null and toxic in (0, 1)")
-              .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+              .join(docs.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
-    rows = (columns_named(docs, {"doc_id": "long", "text": "string"}).join(F.broadcast(chosen), "doc_id")
+    rows = (docs.join(F.broadcast(chosen), "doc_id")
             .orderBy("doc_id", "text").select("text", "toxic").toPandas())
     if rows.empty:
         return ToxicityModel(0.0, {}, {})

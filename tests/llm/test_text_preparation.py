@@ -85,6 +85,20 @@ def test_toxicity_held_out_and_counterfactual(spark):
     assert docs.select(toxicity_score(fit_toxicity(docs, table.limit(0)), F.col("text"))).first()[0] == 0.5
 
 
+def test_no_document_is_dropped_as_toxic_without_examples_of_both_classes(spark, tmp_path):
+    docs = spark.createDataFrame([(i, " ".join(words(i, 9)), "en", 1) for i in range(20)], DOCS)
+    for name, labels in (("none", []), ("toxic", [(i, 1) for i in range(9)]), ("elsewhere", [(i, i % 2) for i in range(99, 300)])):
+        spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        assert jobs.drop_toxic(spark, docs, f"{tmp_path}/{name}").count() == 20
+
+
+def test_labels_of_other_documents_take_no_room_in_the_sample(spark):
+    docs = spark.createDataFrame([(i, "you scumbag" if i % 2 else "good day", "en", 1) for i in range(100)], DOCS)
+    labels = spark.range(20_000).selectExpr("id as doc_id", "cast(id % 2 as int) as toxic")
+    model = fit_toxicity(docs, labels, max_rows=100)
+    assert model.score("you scumbag") > 0.5 > model.score("good day")
+
+
 def test_secret_patterns_and_tags():
     spans = secret_tags.pattern_spans("API_KEY: 'abcd1234ef' pass AKIA0123456789AB " + "0a" * 16 + " token=short")
     assert [s[0] for s in spans] == ["assign", "access", "hex"]
