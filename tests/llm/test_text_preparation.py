@@ -208,6 +208,18 @@ def test_passages_with_changed_words(spark):
     assert set("\n".join(texts[1])[own["start"]:own["end"]].split()) <= set(shared)
 
 
+@pytest.mark.parametrize("share, least", [(0.1, 0.98), (0.15, 0.95), (0.2, 0.85)])
+def test_passages_with_words_changed_at_random(spark, share, least):
+    texts, draw = {}, random.Random(9)
+    for n in range(100):
+        shared = words(5000 + n, 80)
+        changed = set(draw.sample(range(80), round(80 * share)))
+        texts[2 * n] = [*words(6000 + n, 40), *shared, *words(7000 + n, 40)]
+        texts[2 * n + 1] = [*words(8000 + n, 70), *(f"{w}x" if i in changed else w for i, w in enumerate(shared)), *words(9000 + n, 9)]
+    docs = spark.createDataFrame([(i, " ".join(w), "en", 1) for i, w in texts.items()], DOCS)
+    assert passages.repeated_passages(docs).select("doc_id").distinct().count() >= least * len(texts)
+
+
 def test_passages_with_other_text_between_them(spark):
     texts, wanted = {}, set()
     for n, gap in enumerate((5, 20, 40, 60, 100, 300)):
