@@ -31,6 +31,13 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as Parquet in the shared folder. Many narrow rows take far less room there than settled ones."""
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def columns_named(df: DataFrame, wanted: dict[str, str]) -> DataFrame:
     """Only the wanted columns, cast to their types; other columns can't clash with working names."""
     return df.select(*[df[name].cast(kind).alias(name) for name, kind in wanted.items()])

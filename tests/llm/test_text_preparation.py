@@ -208,6 +208,28 @@ def test_passages_with_changed_words(spark):
     assert set("\n".join(texts[1])[own["start"]:own["end"]].split()) <= set(shared)
 
 
+def test_passages_whose_parts_stand_in_earlier_documents(spark):
+    shared = words(21, 60)
+    # The parts overlap, so every few words in a row stand in one of them.
+    texts = {1: [*words(23, 40), *shared[:45], *words(24, 40)], 2: [*words(25, 70), *shared[15:], *words(26, 9)],
+             3: [*words(27, 50), *shared, *words(28, 50)], 4: [*words(29, 20), *shared, *words(30, 80)]}
+    docs = spark.createDataFrame([(i, " ".join(w), "en", 1) for i, w in texts.items()], DOCS)
+    rows = passages.repeated_passages(docs).collect()
+    assert {(r["doc_id"], r["other_id"], r["words"]) for r in rows} == {(3, 4, 60), (4, 3, 60)}
+
+
+def test_every_run_of_shared_words_has_equal_hashes():
+    for n in range(50):
+        shared = words(3000 + n, 50)
+        found = []
+        for text in ([*words(n, 30), *shared, *words(-n, 30)], [*words(2 * n + 99, 7), *shared]):
+            text = " ".join(text)
+            both = set(passages.seeds_of([text])[0][0]) & set(passages.seeds_of([" ".join(shared)])[0][0])
+            hashes, places, _ = passages.seeds_of([text])[0]
+            found.append(set(passages.runs_of(text, places, [p for h, p in zip(hashes, places) if h in both], 50)[0]))
+        assert len(found[0] & found[1]) == 1
+
+
 @pytest.mark.parametrize("share, least", [(0.1, 0.98), (0.15, 0.95), (0.2, 0.85)])
 def test_passages_with_words_changed_at_random(spark, share, least):
     texts, draw = {}, random.Random(9)
