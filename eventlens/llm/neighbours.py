@@ -2,7 +2,8 @@
 
 Every vector is described by the order in which it sees a fixed set of
 pivot vectors, nearest first. Vectors close to each other see the pivots in
-nearly the same order. The nearest pivots of each vector are posted in an
+nearly the same order. What all vectors have in common says nothing about
+that, so the order is taken after their mean is subtracted. The nearest pivots of each vector are posted in an
 inverted file per pivot; a query reads only the files of its own nearest
 pivots, ranks what it finds by Spearman's footrule (the sum of differences
 in rank), and compares the best of them exactly.
@@ -46,10 +47,14 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.n
     return np.take_along_axis(top, np.argsort(-np.take_along_axis(nearness, top, axis=1), axis=1, kind="stable"), axis=1)
 
 
-def search_block(index: np.ndarray, queries: np.ndarray, pivots: np.ndarray, k: int, prefix: int = PREFIX,
+def search_block(index: np.ndarray, queries: np.ndarray, pivots: np.ndarray, mean: np.ndarray, k: int, prefix: int = PREFIX,
                  share: float = RERANK_SHARE, least: int = RERANK_LEAST) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query number, index number and exact score of each query's ``k`` best vectors of this block."""
-    seen = nearest_pivots(index, pivots, prefix)
+    """Query number, index number and exact score of each query's ``k`` best vectors of this block.
+
+    The pivots have the mean subtracted already. Queries keep it: the inner product with a centred vector differs from
+    the wanted one by a constant for each query, so the order stays.
+    """
+    seen = nearest_pivots(index - mean, pivots, prefix)
     prefix = seen.shape[1]
     # Inverted files: the vectors that have a pivot among their nearest, and how much that rank is worth.
     order = np.argsort(seen, axis=None, kind="stable")
@@ -99,7 +104,11 @@ def permutation_search(vectors: DataFrame, queries: DataFrame, k: int = 20, pivo
     distinct = settle(usable.withColumn("copy", copy).filter(F.col("copy") <= k + 1)
                       .groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")))
     drawn = distinct.orderBy(F.xxhash64("embedding"), "embedding").limit(2 * pivots).select("embedding").collect()
-    chosen = spread_pivots(np.array([r[0] for r in drawn]), pivots)
+    sample = np.array([r[0] for r in drawn])
+    # A single distinct vector is its own mean and can't be told from it.
+    mean = sample.mean(axis=0) if len(sample) > 1 else np.zeros(width["n"])
+    centred = sample - mean
+    chosen = spread_pivots(centred[np.abs(centred).max(axis=1) > 0], pivots)
     index_blocks = distinct.count() // INDEX_BLOCK + 1
     asked = settle(asked)
     query_blocks = asked.count() // QUERY_BLOCK + 1
@@ -111,7 +120,7 @@ def permutation_search(vectors: DataFrame, queries: DataFrame, k: int = 20, pivo
     def meet(stored: pd.DataFrame, wanting: pd.DataFrame) -> pd.DataFrame:
         if stored.empty or wanting.empty:
             return pd.DataFrame({"query_id": [], "ids": [], "score": []})
-        rows, found, scores = search_block(np.stack(stored["embedding"]), np.stack(wanting["embedding"]), chosen, k + 1,
+        rows, found, scores = search_block(np.stack(stored["embedding"]), np.stack(wanting["embedding"]), chosen, mean, k + 1,
                                            prefix, share)
         return pd.DataFrame({"query_id": wanting["vec_id"].to_numpy()[rows], "ids": stored["ids"].to_numpy()[found],
                              "score": scores})

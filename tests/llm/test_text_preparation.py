@@ -196,6 +196,21 @@ def test_neighbour_search_recall_and_odd_vectors(spark):
     assert np.mean(hits) >= 0.9
 
 
+def test_neighbour_search_recall_with_a_common_direction(spark):
+    draw = np.random.default_rng(3)
+    vectors = draw.normal(size=(6000, 64))
+    # Any two vectors have a cosine of about 0.9.
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True) + 3 * np.eye(64)[0]).round(6)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.permutation_search(table, table.filter("vec_id % 60 = 0")).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    recall = np.mean([len(found[q] & set(np.argsort(-scores[q])[:20].tolist())) / 20 for q in found])
+    assert len(found) == 100 and recall >= 0.9, recall
+
+
 def test_passages_with_changed_words(spark):
     shared = words(7, 80)
     changed = [w if i % 11 or not i else "changed" for i, w in enumerate(shared)]
