@@ -146,6 +146,14 @@ def test_leaks_verbatim_and_paraphrased(spark):
     assert decontaminate.common_length([1, 2, 3, 2, 5], [2, 3, 9, 5, 2]) == 3
 
 
+def test_leaks_of_one_text_under_many_ids(spark):
+    text = " ".join(words(40, 30))
+    docs = spark.createDataFrame([(i, " ".join(words(i, 90)), "en", 1) for i in range(39)] + [(100, f"before {text} after", "en", 1)], DOCS)
+    bench = spark.createDataFrame([(i, text) for i in range(30)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(docs, bench).collect()}
+    assert found == {(100, i) for i in range(30)}
+
+
 def test_hilbert_curve_steps_to_neighbours_and_shards_are_even(spark):
     cells = np.array(list(itertools.product(range(8), repeat=3)))
     path = cells[np.argsort(hilbert.curve_index(cells, 3))]
