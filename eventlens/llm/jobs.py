@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.decontaminate import find_leaks
 from eventlens.llm.hilbert import hilbert_shards
+from eventlens.llm.manifest import folded, leaf_hash, manifest, siblings
 from eventlens.llm.neighbours import permutation_search
 from eventlens.llm.packing import pack_documents
 from eventlens.llm.passages import repeated_passages
@@ -17,6 +18,8 @@ from eventlens.llm.toxicity import fit_toxicity, toxicity_score
 from eventlens.sources.tables import read_table
 
 SHARDS = 24
+# What a document's leaf in the dataset manifest covers.
+MANIFEST_FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
 
 
 def token_count(text: Column) -> Column:
@@ -82,6 +85,26 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return pack_documents(read_table(spark, root, "documents").select("doc_id", token_count(F.col("text")).alias("length")))
 
 
+def lower_ascii(text: Column) -> Column:
+    """A text with its letters A to Z in lower case and all others as they are."""
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def manifest_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle manifest of all documents, a tree for each language, checked against lower-cased texts.
+
+    About a third of the documents are checked with their text in lower
+    case; those whose text that changes must fail, all others must pass.
+    """
+    docs = read_table(spark, root, "documents")
+    altered = F.crc32(docs["doc_id"].cast("string").cast("binary")) % 3 == 0
+    present = leaf_hash(*[lower_ascii(docs[f]) if f == "text" else docs[f] for f in MANIFEST_FIELDS])
+    proved = manifest(docs, MANIFEST_FIELDS, "lang", "doc_id", {"present": F.when(altered, present)})
+    return (proved.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings(F.col("steps")), 256).alias("proof_sha256"),
+                          folded(F.coalesce("present", "leaf"), F.col("steps")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without those that the toxicity model rejects; it learns from the labelled ones among them.
 
