@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.llm.alignment import align_corpus
 from eventlens.llm.decontaminate import find_leaks
 from eventlens.llm.hilbert import hilbert_shards
 from eventlens.llm.manifest import folded, leaf_hash, manifest, siblings
@@ -105,6 +108,20 @@ def manifest_audit(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("verified", F.col("folded_root") == F.col("root")))
 
 
+def token_alignment(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer correspond in every document.
+
+    ``tokenizers`` is a folder that the Spark driver can read, by default
+    the one that ``TOKENIZER_DIR`` names.
+    """
+    folder, files = tokenizers or os.environ["TOKENIZER_DIR"], []
+    for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"):
+        with open(os.path.join(folder, name), "rb") as file:
+            files.append(file.read())
+    return align_corpus(read_table(spark, root, "documents"), *files).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without those that the toxicity model rejects; it learns from the labelled ones among them.
 
