@@ -68,7 +68,7 @@ class TokenizerPair:
         """Ids by A and by B of a space and the text; none if either doesn't give its bytes back."""
         if text:
             whole, b = b" " + text.encode(), self.b.encode(text)
-            a = np.array(self.a.encode_ordinary(" " + text))
+            a = self.a.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64)
             # A's tokens are consecutive bytes of the text, so their lengths tell whether all of it is covered.
             if self.lengths_a[a].sum() == len(whole) and b"".join(map(self.bytes_b.__getitem__, b)) == whole:
                 return a, np.array(b)
