@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventlens.llm.alignment import align_corpus
 from eventlens.llm.decontaminate import find_leaks
 from eventlens.llm.hilbert import hilbert_shards
+from eventlens.llm.jaccard import similar_documents
 from eventlens.llm.manifest import folded, leaf_hash, manifest, siblings
 from eventlens.llm.neighbours import permutation_search
 from eventlens.llm.packing import pack_documents
@@ -93,6 +94,11 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def similar_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their 5-word shingles."""
+    return similar_documents(read_table(spark, root, "documents"))
+
+
 def manifest_audit(spark: SparkSession, root: str) -> DataFrame:
     """Merkle manifest of all documents, a tree for each language, checked against lower-cased texts.
 
