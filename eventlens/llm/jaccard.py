@@ -6,7 +6,7 @@ least one within the shortest prefixes that the threshold allows, at least
 ``k`` if both prefixes are ``k - 1`` longer. Each document picks its own
 ``k``: longer prefixes cost more postings and save comparisons, so
 documents made of frequent shingles take long ones. A pair is compared
-only if it shares as many prefix shingles as the smaller ``k`` of the two.
+only if it shares as many prefix shingles as its sizes and both ``k`` demand.
 
 Equal sets are one node. Groups of near copies never turn into all their
 pairs: documents are first compared with one hub for each shingle, and only
@@ -33,7 +33,7 @@ PERCENT = 80
 # Counters that estimate how frequent a shingle is.
 BUCKETS = 1 << 17
 # Longest prefixes ask for so many shared shingles.
-MOST_MATCHES = 8
+MOST_MATCHES = 24
 # What it costs to compare one shingle of a candidate, where reading a posting costs 1.
 COMPARE_COST = 0.1
 WORDS_AT_ONCE = 1 << 16
@@ -178,6 +178,18 @@ def _may_link(percent: int) -> Column:
     return size & (most * (100 + percent) >= (F.col("a.n") + F.col("b.n")) * percent)
 
 
+def _wanted(percent: int) -> Column:
+    """How many prefix shingles documents ``a`` and ``b`` must share, at least the smaller ``matches`` of the two.
+
+    Of two prefixes one ends first in the order of shingles. What both
+    documents share beyond that end lies outside this prefix, so the rest
+    of what they must share has to lie in both.
+    """
+    both = F.ceil((F.col("a.n") + F.col("b.n")) * percent / (100 + percent))
+    outside = [F.ceil(F.col(f"{side}.n") * percent / 100) - F.col(f"{side}.matches") for side in "ab"]
+    return both - F.greatest(*outside)
+
+
 def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -220,13 +232,12 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     placed = (met.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node")))
     split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
     apart = store(placed.join(split.select("shingle"), "shingle"), "apart")
-    matches = F.least("a.matches", "b.matches")
-    within = [F.col(f"{side}.pos") < F.col(f"{side}.n") - F.ceil(F.col(f"{side}.n") * percent / 100) + matches for side in "ab"]
     rest = (apart.alias("a").join(apart.alias("b"), (F.col("a.shingle") == F.col("b.shingle"))
                                   & (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component"))
-                                  & within[0] & within[1] & _may_link(percent))
+                                  & _may_link(percent))
             .groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-            .agg(F.count(F.lit(1)).alias("shared"), F.max(matches).alias("wanted")).filter("shared >= wanted").select("a", "b"))
+            .agg(F.count(F.lit(1)).alias("shared"), F.first(_wanted(percent)).alias("wanted"))
+            .filter("shared >= wanted").select("a", "b"))
     groups = connected_components(links.unionByName(verified(rest.join(near, ["a", "b"], "left_anti"))))
 
     rooted = nodes.join(groups, "node", "left").select("node", "first_id", F.coalesce("component", "node").alias("root"))
