@@ -11,6 +11,11 @@ from eventlens.functions.text import strip_space
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+def is_number(col: Column | str) -> Column:
+    """Whether trimmed text is a plain decimal number; false for NULL."""
+    return F.coalesce(strip_space(col).rlike(DECIMAL_PATTERN), F.lit(False))
+
+
 def coerce_number(col: Column | str) -> Column:
     """Trimmed text read as a decimal number; NULL, empty or other text gives 0.
 

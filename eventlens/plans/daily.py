@@ -54,7 +54,7 @@ def ingest_rss_items(spark: SparkSession, root: str) -> DataFrame:
     articles = rss_articles(spark, root)
     store_table(articles, "rss_articles", scope=root)
     stored = read_stored(spark, "rss_articles", scope=root)
-    export_jsonl(stored, "rss_articles", partition_by=["feed"])
+    export_jsonl(stored, "rss_articles", partition_by=["feed"], scope=root)
     return stored.select("link", "feed", "ts", "event_date", "title", "summary", "urgency_hits")
 
 
@@ -120,7 +120,7 @@ def build_daily_panel(spark: SparkSession, root: str) -> DataFrame:
     panel = daily_panel(spark, root).orderBy("event_date", "region")
     store_table(panel, "daily_panel", scope=root)
     stored = read_stored(spark, "daily_panel", scope=root)
-    export_csv(stored, "daily_panel", sort_by=["event_date", "region"])
+    export_csv(stored, "daily_panel", sort_by=["event_date", "region"], scope=root)
     return stored
 
 

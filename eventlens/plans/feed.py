@@ -93,8 +93,8 @@ def export_event_feed(spark: SparkSession, root: str) -> DataFrame:
     store_table(top, "event_feed", scope=root)
     stored = read_stored(spark, "event_feed", scope=root)
     export_json_array(stored.select("rank", *feed.FEED_COLUMNS, *feed.NESTED_COLUMNS), "event_feed.json",
-                      "rank", feed.FEED_SIZE)
-    export_map_page(stored, "event_feed_map.html", "rank", feed.FEED_SIZE)
+                      "rank", feed.FEED_SIZE, scope=root)
+    export_map_page(stored, "event_feed_map.html", "rank", feed.FEED_SIZE, scope=root)
     return stored.select("rank", "id", "date", "severity", "fatalities", "confidence", "source")
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,17 +37,22 @@ def read_stored(spark, name: str, scope: str | None = None) -> DataFrame:
     return spark.read.parquet(table_path(spark, name, scope))
 
 
-def export_csv(df: DataFrame, name: str, sort_by: list[str] | None = None) -> str:
+def export_path(spark, name: str, scope: str | None = None) -> str:
+    """Where the export ``name`` lies; ``scope`` (an input folder) keeps exports of different inputs apart."""
+    return output_path(spark, "exports", *([scope_of(scope)] if scope else []), name)
+
+
+def export_csv(df: DataFrame, name: str, sort_by: list[str] | None = None, scope: str | None = None) -> str:
     """CSV files with a header row, replacing the previous export."""
-    path = output_path(df.sparkSession, "exports", name)
+    path = export_path(df.sparkSession, name, scope)
     out = df.sortWithinPartitions(*sort_by) if sort_by else df
     out.write.mode("overwrite").option("header", True).csv(path)
     return path
 
 
-def export_jsonl(df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
+def export_jsonl(df: DataFrame, name: str, partition_by: list[str] | None = None, scope: str | None = None) -> str:
     """JSON lines, one folder per value of ``partition_by`` when given."""
-    path = output_path(df.sparkSession, "exports", name)
+    path = export_path(df.sparkSession, name, scope)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -57,7 +60,7 @@ def export_jsonl(df: DataFrame, name: str, partition_by: list[str] | None = None
     return path
 
 
-def export_json_array(df: DataFrame, name: str, order_col: str, max_rows: int) -> str:
+def export_json_array(df: DataFrame, name: str, order_col: str, max_rows: int, scope: str | None = None) -> str:
     """One JSON array document of a bounded, ranked frame.
 
     Only for results whose size is fixed by a limit (such as a top-k feed):
@@ -71,12 +74,12 @@ def export_json_array(df: DataFrame, name: str, order_col: str, max_rows: int) -
         F.to_json(F.transform(F.array_sort(F.collect_list(F.struct(F.col(order_col).alias("_o"),
                                                                       F.struct(*df.columns).alias("_r")))),
                               lambda x: x["_r"])).alias("value"))
-    path = output_path(df.sparkSession, "exports", name)
+    path = export_path(df.sparkSession, name, scope)
     doc.coalesce(1).write.mode("overwrite").text(path)
     return path
 
 
-def export_map_page(df: DataFrame, name: str, order_col: str, max_rows: int) -> str:
+def export_map_page(df: DataFrame, name: str, order_col: str, max_rows: int, scope: str | None = None) -> str:
     """A self-contained HTML page that plots the bounded, ranked records as points."""
     if max_rows <= 0:
         raise ValueError("max_rows must be positive")
@@ -99,10 +102,6 @@ def export_map_page(df: DataFrame, name: str, order_col: str, max_rows: int) ->
         "t.textContent=r.title||r.id;c.appendChild(t);svg.appendChild(c);}"
         "</script></body></html>")
     page = bounded.agg(F.concat(F.lit(head), records, F.lit(tail)).alias("value"))
-    path = output_path(df.sparkSession, "exports", name)
+    path = export_path(df.sparkSession, name, scope)
     page.coalesce(1).write.mode("overwrite").text(path)
     return path
-
-
-def dumps(value) -> str:
-    return json.dumps(value, ensure_ascii=False)

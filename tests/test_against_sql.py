@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from eventlens.plans import daily, evaluate, events, features, feed, landing, profile
+from eventlens.plans import daily, evaluate, events, features, feed, landing, monitor, profile
 from tests.compare import diff, duck_connection
 
 CASES = [
@@ -73,6 +73,10 @@ CASES = [
     (feed.build_keywords, feed.BUILD_KEYWORDS_SQL),
     (landing.sanitize_column_names, landing.COLUMN_NAMES_SQL),
     (landing.backfill_windows, landing.BACKFILL_WINDOWS_SQL),
+    (monitor.audit_feeds, monitor.AUDIT_FEEDS_SQL),
+    (monitor.current_reports, monitor.CURRENT_REPORTS_SQL),
+    (monitor.corroborate_reports, monitor.CORROBORATE_REPORTS_SQL),
+    (monitor.query_windows, monitor.QUERY_WINDOWS_SQL),
     (profile.lethality_by_weapon, profile.LETHALITY_BY_WEAPON_SQL),
 ]
 
