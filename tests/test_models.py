@@ -81,7 +81,7 @@ def test_nearest_neighbours_match_brute_force(spark):
     te = spark.createDataFrame([(f"q{i:03d}", test_x[i].tolist()) for i in range(len(test_x))],
                                "row_key string, x array<double>")
     for k, cells in [(1, 0), (5, 0), (15, 0), (1, 10_000), (5, 10_000), (15, 10_000)]:
-        # cells=0 forces the paired-block path; 10,000 cells lets the training matrix be broadcast.
+        # cells=0 forces the search by groups; 10,000 cells lets the training matrix be broadcast.
         nb = classify.nearest(tr, te, k, block_rows=16, broadcast_cells=cells)
         got = {r.row_key: r.p for r in nb.select("row_key", classify.vote(F.col("neighbours"), k).alias("p"))
                .collect()}
@@ -94,6 +94,24 @@ def test_nearest_neighbours_match_brute_force(spark):
             assert abs(got[f"q{i:03d}"] - _brute_vote(train_x, train_y, test_x[i], k)) < 1e-9, (k, i)
 
 
+def test_neighbour_search_skips_far_groups(spark):
+    draw = np.random.default_rng(5)
+    middles = draw.normal(size=(30, 8)) * 40
+    points = np.vstack([middle + draw.normal(size=(40, 8)) for middle in middles])
+    train = spark.createDataFrame([(f"t{i:04d}", 0, x.tolist()) for i, x in enumerate(points)],
+                                  "row_key string, label int, x array<double>")
+    asked = points[::9] + 0.3
+    test = spark.createDataFrame([(f"q{i:03d}", x.tolist()) for i, x in enumerate(asked)], "row_key string, x array<double>")
+    found = {r.row_key: [n.nkey for n in r.neighbours] for r in
+             classify.nearest(train, test, 5, block_rows=20, broadcast_cells=0).collect()}
+    for i, x in enumerate(asked):
+        assert found[f"q{i:03d}"] == [f"t{j:04d}" for j in np.argsort(((points - x) ** 2).sum(1))[:5]]
+
+    _, centres, groups = classify.group_rows(train, len(points), rows_in_group=20)
+    homed = test.withColumns({"home": F.lit(-1), "reach": F.lit(4.0).cast("double")})
+    assert classify.reachable_groups(homed, centres, groups, 5).count() < 0.4 * len(groups) * len(asked)
+
+
 def _brute_tfidf(docs):
     stop = set(StopWordsRemover.loadDefaultStopWords("english"))
     terms = {}
