@@ -169,6 +169,21 @@ def test_standardized_pca_matches_numpy(spark):
     assert all(a >= b for a, b in zip(ratios, ratios[1:])) and got[-1][2] <= 1.0
 
 
+def test_text_pca_settles_on_many_columns(spark):
+    draw = np.random.default_rng(8)
+    docs, columns = 700, 2000
+    # Close eigenvalues, as of texts in which no theme stands out.
+    full = np.where(draw.random((docs, columns)) < 0.02, draw.random((docs, columns)), 0.0)
+    full[:, :40] += (draw.random((docs, 1)) < 0.1) * draw.random((docs, 40))
+    rows = spark.createDataFrame([(columns, np.flatnonzero(x).tolist(), x[x != 0].tolist()) for x in full],
+                                 "size int, indices array<int>, values array<double>")
+    sd = full.std(0)
+    live = sd > 0
+    exact = np.linalg.svd((full[:, live] - full[:, live].mean(0)) / sd[live], compute_uv=False) ** 2 / docs
+    got = np.array([ratio for _, ratio, _ in embed.standardized_variance(rows, docs, k=20)])
+    assert np.all(np.abs(got / (exact[:20] / live.sum()) - 1) < 1e-4)
+
+
 def test_curves_are_exact_for_many_groups(spark, tmp_path):
     rng = np.random.default_rng(11)
     rows = []
