@@ -1,8 +1,9 @@
 """How the tokens of two tokenizers correspond, text by text and over a whole corpus.
 
-Both tokenizers cut the same bytes. Dictionaries from the byte offset at
-which a token ends to its place in the text are intersected; the common
-offsets, in order, cut both id lists into groups that cover the same bytes.
+Both tokenizers cut the same bytes. A dictionary leads from the byte offset
+at which a token ends to its place in the text; looking up the offsets of
+the other tokenizer in it gives the common ones, which cut both id lists
+into groups that cover the same bytes.
 Every token of a group is linked with every token of the other side. How
 many documents hold a pair of ids linked then tells usual partners from
 chance ones, as needed to carry embeddings or distillation targets from one
@@ -15,6 +16,7 @@ import hashlib
 import json
 from collections.abc import Iterator
 from functools import cache
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -76,10 +78,11 @@ class TokenizerPair:
 
     def cuts(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each group in order, the number of A tokens and of B tokens up to its end."""
-        ends_a = dict(zip(np.cumsum(self.lengths_a[a]).tolist(), range(1, len(a) + 1)))
-        ends_b = dict(zip(np.cumsum(self.lengths_b[b]).tolist(), range(1, len(b) + 1)))
-        common = sorted(ends_a.keys() & ends_b.keys())
-        return np.array([*map(ends_a.__getitem__, common)]), np.array([*map(ends_b.__getitem__, common)])
+        place_b = dict(zip(np.cumsum(self.lengths_b[b]).tolist(), range(1, len(b) + 1)))
+        # A's ends are looked up in order, so the common ones come out sorted; 0 stands for an end that B lacks.
+        met = np.fromiter(map(place_b.get, np.cumsum(self.lengths_a[a]).tolist(), repeat(0)), dtype=np.int64, count=len(a))
+        cuts_a = np.flatnonzero(met)
+        return cuts_a + 1, met[cuts_a]
 
     def group_text(self, a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> str:
         """The groups as ``a1,a2|b1;a3|b2,b3``."""
