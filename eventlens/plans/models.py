@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from eventlens.operators import classify, evaluate, preprocess
 from eventlens.plans import features as feature_jobs
 from eventlens.session import cut_lineage, output_path, scope_of
-from eventlens.sources.sinks import read_stored, store_table
+from eventlens.sources.sinks import is_current, read_stored, remember_input, store_table
 
 CORE_NUMERIC = preprocess.NUMERIC_FEATURES
 CORE_CATEGORICAL = preprocess.CATEGORICAL_FEATURES
@@ -138,6 +137,7 @@ def train_fatality_classifier(spark: SparkSession, root: str) -> DataFrame:
     path = output_path(spark, "models", scope_of(root), "fatality_logistic")
     model.write().overwrite().save(f"{path}/model")
     enc.save(f"{path}/encoding")
+    remember_input(spark, "fatality_logistic", root)
     pred = classify.positive_probability(model.transform(enc.transform(_test(rows))), "fatality_probability")
     pred = pred.select("row_key", "event_id", "event_date", "source", F.col("label").alias("fatality_positive"),
                        "fatality_probability")
@@ -153,15 +153,11 @@ def train_fatality_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_events(spark: SparkSession, root: str) -> DataFrame:
-    """Reload the saved classifier (fitting it first when absent) and score every attack-like modelling row."""
+    """Reload the saved classifier (fitting it first when absent or older than the feeds) and score every attack-like modelling row."""
     path = output_path(spark, "models", scope_of(root), "fatality_logistic")
-    try:
-        enc = preprocess.Encoding.load(spark, f"{path}/encoding")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    if not is_current(spark, "fatality_logistic", root):
         train_fatality_classifier(spark, root)
-        enc = preprocess.Encoding.load(spark, f"{path}/encoding")
+    enc = preprocess.Encoding.load(spark, f"{path}/encoding")
     model = LogisticRegressionModel.load(f"{path}/model")
     rows = modelling_rows(spark, root)
     pred = classify.positive_probability(model.transform(enc.transform(rows)), "fatality_probability")
@@ -215,6 +211,7 @@ def logistic_sweep(spark: SparkSession, root: str) -> DataFrame:
         "by", F.concat_ws("|", "variant", "split_kind"))
     coef_df = spark.createDataFrame(coefs, "variant string, split_kind string, feature string, coefficient double")
     store_table(coef_df, "logistic_coefficients", scope=root)
+    remember_input(spark, "logistic_coefficients", root)
     ident = spark.createDataFrame(metrics, "variant string, split_kind string, feature_profile string, "
                                            "c_value double, penalty string, weighted boolean, selected_features int")
     counts = evaluate.classification_metrics(stored, score="probability").select("by", "tn", "fp", "fn", "tp")
@@ -225,11 +222,9 @@ def logistic_sweep(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stored_coefficients(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        return read_stored(spark, "logistic_coefficients", scope=root)
-    except Exception:
-        logistic_sweep(spark, root).count()
-        return read_stored(spark, "logistic_coefficients", scope=root)
+    if not is_current(spark, "logistic_coefficients", root):
+        logistic_sweep(spark, root)
+    return read_stored(spark, "logistic_coefficients", scope=root)
 
 
 def coefficient_report_of(coefs: DataFrame) -> DataFrame:
@@ -443,14 +438,14 @@ def regression_ablation(spark: SparkSession, root: str) -> DataFrame:
     model, enc = forests[(best.dataset, best.source_variant)]
     imp = [(n, float(v)) for n, v in zip(enc.columns, model.featureImportances.toArray())]
     store_table(spark.createDataFrame(imp, "feature string, importance double"), "forest_importance", scope=root)
+    remember_input(spark, "regression_ablation", root)
     return read_stored(spark, "regression_ablation", scope=root)
 
 
 def _stored_ablation(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        return read_stored(spark, "regression_ablation", scope=root)
-    except Exception:
-        return regression_ablation(spark, root)
+    if not is_current(spark, "regression_ablation", root):
+        regression_ablation(spark, root)
+    return read_stored(spark, "regression_ablation", scope=root)
 
 
 def metric_pivot(spark: SparkSession, root: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.session import output_path, scope_of
+from eventlens.sources.tables import EVENT_FEEDS
+from eventlens.sources.tables import table_path as landed_path
 
 
 def table_path(spark, name: str, scope: str | None = None) -> str:
@@ -37,6 +40,29 @@ def read_stored(spark, name: str, scope: str | None = None) -> DataFrame:
     return spark.read.parquet(table_path(spark, name, scope))
 
 
+def input_stamp(spark, root: str) -> int:
+    """A number that changes with the names, sizes or times of the event feeds' files; their contents aren't read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [landed_path(root, name) for name in EVENT_FEEDS])
+    return int(files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")) % 2**62).first()[0])
+
+
+def remember_input(spark, name: str, root: str) -> None:
+    """Note beside the stored result ``name`` which input files it comes from."""
+    store_table(spark.createDataFrame([(input_stamp(spark, root),)], "stamp long"), f"{name}_input", scope=root)
+
+
+def is_current(spark, name: str, root: str) -> bool:
+    """Whether the result ``name`` was stored from the input files as they are now."""
+    try:
+        noted = read_stored(spark, f"{name}_input", scope=root).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return noted["stamp"] == input_stamp(spark, root)
+
+
 def export_path(spark, name: str, scope: str | None = None) -> str:
     """Where the export ``name`` lies; ``scope`` (an input folder) keeps exports of different inputs apart."""
     return output_path(spark, "exports", *([scope_of(scope)] if scope else []), name)

@@ -11,6 +11,9 @@ FEED_TABLES = [
     "casualty_days", "rss_items",
 ]
 
+# The feeds that the event table, and with it every model, is built from.
+EVENT_FEEDS = ["acled_events", "strike_log", "gdeltcloud_events"]
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"

@@ -95,3 +95,17 @@ def test_windows_across_a_year_and_of_one_day(spark):
     assert months == [(_d("2025-12-30"), _d("2025-12-31")), (_d("2026-01-01"), _d("2026-01-02"))]
     days = sorted(r.window_start for r in periods.day_windows(df, days=1).collect())
     assert days == [_d("2025-12-30"), _d("2025-12-31"), _d("2026-01-01"), _d("2026-01-02")]
+
+
+def test_stored_results_know_their_input(spark, tmp_path):
+    from eventlens.sources.sinks import is_current, remember_input
+    from eventlens.sources.tables import EVENT_FEEDS, table_path
+
+    root = str(tmp_path)
+    for name in EVENT_FEEDS:
+        spark.range(3).write.parquet(table_path(root, name))
+    assert not is_current(spark, "some_result", root)
+    remember_input(spark, "some_result", root)
+    assert is_current(spark, "some_result", root)
+    spark.range(4).write.mode("overwrite").parquet(table_path(root, EVENT_FEEDS[1]))
+    assert not is_current(spark, "some_result", root)
