@@ -157,8 +157,11 @@ def numbered_levels(train: DataFrame, categorical: list[str], min_frequency: int
 
 
 def fit_encoding(train: DataFrame, numeric: list[str], categorical: list[str], scale: bool = True,
-                 min_frequency: int = MIN_FREQUENCY) -> Encoding:
-    """Fit imputation, optional z-scores and one-hot levels on ``train``, which has at least one row."""
+                 min_frequency: int = MIN_FREQUENCY, like: Encoding | None = None) -> Encoding:
+    """Fit imputation, optional z-scores and one-hot levels on ``train``, which has at least one row.
+
+    ``like`` is an encoding fitted on the same rows and features, whose levels are taken over.
+    """
     stats = {r.feature: r for r in numeric_stats(train, numeric).collect()}
     exprs = []
     for i, c in enumerate(numeric):
@@ -166,6 +169,8 @@ def fit_encoding(train: DataFrame, numeric: list[str], categorical: list[str], s
         x = f"coalesce(CAST({_ident(c)} AS DOUBLE), {float(s.median)!r})"
         exprs.append(f"(({x}) - {float(s.mean)!r}) / {float(s.scale)!r} AS _num_{i}" if scale else f"{x} AS _num_{i}")
     numbers = SQLTransformer(statement=f"SELECT {', '.join(['*', *exprs])} FROM __THIS__")
+    if like:
+        return Encoding(numbers, like.levels, like.vectors, like.columns)
     levels, names = numbered_levels(train, categorical, min_frequency)
     slots = feature_slots(levels)
     cats, hots = [f"_cat_{c.slot}" for c in slots], [f"_hot_{c.slot}" for c in slots]

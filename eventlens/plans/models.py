@@ -9,6 +9,7 @@ fitted on the training rows only.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
@@ -295,11 +296,12 @@ def tune_knn(spark: SparkSession, root: str) -> DataFrame:
     """
     train = _train(classification_rows(spark, root))
     folds = cut_lineage(classify.stratified_folds(train, k=FOLDS), spark)
-    preds = None
-    for fold in range(FOLDS):
+
+    def score_fold(fold: int) -> DataFrame:
+        preds, enc = None, None
         fit_rows, held = folds.filter(F.col("fold") != fold), folds.filter(F.col("fold") == fold)
         for scaled in (False, True):
-            enc = preprocess.fit_encoding(fit_rows, CORE_NUMERIC, CORE_CATEGORICAL, scale=scaled)
+            enc = preprocess.fit_encoding(fit_rows, CORE_NUMERIC, CORE_CATEGORICAL, scale=scaled, like=enc)
             nb = classify.nearest(preprocess.encoded_matrix(enc, fit_rows), preprocess.encoded_matrix(enc, held),
                                   max(KNN_GRID))
             scored = held.select("row_key", "label").join(nb, "row_key").select(
@@ -308,6 +310,9 @@ def tune_knn(spark: SparkSession, root: str) -> DataFrame:
                                              for k in KNN_GRID])).alias("_s"))
             p = scored.select("label", "_s.k", "_s.score", F.lit(scaled).alias("scaled"), F.lit(fold).alias("fold"))
             preds = p if preds is None else preds.unionByName(p)
+        return cut_lineage(preds, spark)
+
+    preds = reduce(DataFrame.unionByName, parallel_map(score_fold, list(range(FOLDS))))
     preds = cut_lineage(preds.withColumn("by", F.concat_ws("|", "k", "scaled", "fold")), spark)
     m = evaluate.classification_metrics(preds).select("by", "f1", "balanced_accuracy")
     auc = evaluate.roc_curve(preds).groupBy("by").agg(F.first("auc").alias("roc_auc"))
