@@ -302,7 +302,8 @@ def tune_knn(spark: SparkSession, root: str) -> DataFrame:
         fit_rows, held = folds.filter(F.col("fold") != fold), folds.filter(F.col("fold") == fold)
         for scaled in (False, True):
             enc = preprocess.fit_encoding(fit_rows, CORE_NUMERIC, CORE_CATEGORICAL, scale=scaled, like=enc)
-            nb = classify.nearest(preprocess.encoded_matrix(enc, fit_rows), preprocess.encoded_matrix(enc, held),
+            encoded = preprocess.encoded_matrix(enc, folds).select("row_key", "label", "fold", "x")
+            nb = classify.nearest(encoded.filter(F.col("fold") != fold), encoded.filter(F.col("fold") == fold),
                                   max(KNN_GRID))
             scored = held.select("row_key", "label").join(nb, "row_key").select(
                 "label", F.explode(F.array(*[F.struct(F.lit(k).alias("k"),
