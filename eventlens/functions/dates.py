@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.text import strip_space
 
 ISO_DATE = "yyyy-MM-dd"
-ISO_ZONED = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
+ISO_ZONED = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]XXX"
 SPACE_UTC = "yyyy-MM-dd HH:mm:ss"
 RFC822_NAMED_ZONE = "dd MMM yyyy HH:mm:ss z"
 RFC822_OFFSET = "dd MMM yyyy HH:mm:ss Z"

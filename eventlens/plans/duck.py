@@ -11,9 +11,9 @@ DECIMAL_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def zoned(col: str) -> str:
-    """ISO time with Z or offset as a UTC timestamp."""
+    """ISO time, with or without seconds, with Z or offset as a UTC timestamp."""
     return (f"timezone('UTC', try_strptime(regexp_replace(trim({col}), 'Z$', '+00:00'), "
-            f"'%Y-%m-%dT%H:%M:%S%z'))")
+            f"['%Y-%m-%dT%H:%M:%S%z', '%Y-%m-%dT%H:%M%z']))")
 
 
 def rfc822(col: str) -> str:

@@ -143,3 +143,11 @@ def test_stored_files_keep_their_order_within_partitions(spark):
     for name, value in read_stored(spark, "sorted_rows").selectExpr("input_file_name()", "value").collect():
         files.setdefault(name, []).append(value)
     assert len(files) > 2 and all(values == sorted(values) for values in files.values())
+
+
+def test_times_need_no_seconds(spark):
+    from eventlens.functions.dates import acled_date
+
+    texts = ["2026-03-01T23:30-05:00", "2026-03-01T23:30:10-05:00", "2026-03-01T23:30:10.25Z", "2026-03-01T23:30Z", "2026-03-01T23"]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string").select(acled_date("text").cast("string"))
+    assert [row[0] for row in rows.collect()] == ["2026-03-02", "2026-03-02", "2026-03-01", "2026-03-01", None]
