@@ -265,6 +265,22 @@ def test_passages_with_words_changed_at_random(spark, share, least):
     assert passages.repeated_passages(docs).select("doc_id").distinct().count() >= least * len(texts)
 
 
+def test_word_lists_that_hold_a_passage_are_never_ruled_out():
+    rng = random.Random(4)
+    ruled_out = 0
+    for _ in range(300):
+        # Made-up word numbers: two lists with a common stretch of which up to two fifths of the words are changed.
+        shared = [rng.randrange(500) for _ in range(rng.randrange(20, 90))]
+        changed = [w if rng.random() > rng.random() * 0.4 else rng.randrange(500) for w in shared]
+        a, b = ([rng.randrange(500) for _ in range(30)] + part + [rng.randrange(500) for _ in range(30)]
+                for part in (shared, changed))
+        held = len(shared) >= 50 and decontaminate.common_length(shared, changed) >= 0.8 * len(shared)
+        hopeful = passages.may_hold_passage(*(np.array(x, dtype="<u2") for x in (a, b)))
+        assert hopeful or not held
+        ruled_out += not hopeful
+    assert ruled_out > 100
+
+
 def test_passages_with_other_text_between_them(spark):
     texts, wanted = {}, set()
     for n, gap in enumerate((5, 20, 40, 60, 100, 300)):
