@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from eventlens.plans import daily, evaluate, events, features, feed, landing, monitor, profile
+from eventlens.plans import daily, evaluate, events, features, feed, landing, monitor, profile, signals
 from tests.compare import diff, duck_connection
 
 CASES = [
@@ -77,6 +77,10 @@ CASES = [
     (monitor.current_reports, monitor.CURRENT_REPORTS_SQL),
     (monitor.corroborate_reports, monitor.CORROBORATE_REPORTS_SQL),
     (monitor.query_windows, monitor.QUERY_WINDOWS_SQL),
+    (signals.attack_hotspots, signals.ATTACK_HOTSPOTS_SQL),
+    (signals.match_news_to_attacks, signals.MATCH_NEWS_TO_ATTACKS_SQL),
+    (signals.leading_indicators, signals.LEADING_INDICATORS_SQL),
+    (signals.feature_drift, signals.FEATURE_DRIFT_SQL),
     (profile.lethality_by_weapon, profile.LETHALITY_BY_WEAPON_SQL),
 ]
 
