@@ -25,7 +25,7 @@ CONTROL_START = r"<(?=\||/?s>)|\[(?=/?INST\])"
 # Type of a field or list item that holds no further fields.
 VALUE_TYPE = r"(: |(?<=ARRAY<))(STRING|VOID|BIGINT|DOUBLE|BOOLEAN|DECIMAL\([0-9,]*\))(?=[,>])"
 
-# Role names of other layouts.
+# Role names of the conversations layouts. Messages name their roles as they are meant.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 
@@ -44,7 +44,8 @@ def _pair(user: str, assistant: str) -> str:
 
 _SYSTEM = "array(named_struct('role', 'system', 'text', record.system))"
 _MESSAGES = "transform(record.messages, t -> named_struct('role', t.role, 'text', t.content))"
-_SHARED = "transform(record.conversations, t -> named_struct('role', t.from, 'text', t.value))"
+_ROLE = f"coalesce(element_at(map({', '.join(f"'{name}', '{role}'" for name, role in ROLES.items())}), lower(t.from)), t.from)"
+_SHARED = f"transform(record.conversations, t -> named_struct('role', {_ROLE}, 'text', t.value))"
 _TASK = _pair("if(record.input = '', record.instruction, concat_ws('\\n\\n', record.instruction, record.input))",
               "record.output")
 
@@ -102,9 +103,7 @@ def format_chats(records: DataFrame, record: str = "record") -> DataFrame:
         name = F.when(is_it, layout.name) if name is None else name.when(is_it, layout.name)
 
     def pieces(turn: Column) -> Column:
-        said = F.lower(turn["role"])
-        role = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair]), said),
-                          turn["role"], F.lit(""))
+        role = F.coalesce(turn["role"], F.lit(""))
 
         def piece(text: Column, loss: Column) -> Column:
             return F.struct(text.alias("text"), loss.alias("loss"))

@@ -355,3 +355,14 @@ def test_secret_report_digest(spark, tmp_path):
     one, two = jobs.secret_report(spark, str(tmp_path)).orderBy("doc_id").collect()
     assert (one["n_assign"], one["n_access"], one["n_hex"]) == (1, 0, 1) and two["spans"] == ""
     assert one["base_sha256"] == hashlib.sha256(b"assign:0:18,hex:23:55").hexdigest()
+
+
+def test_only_conversations_layouts_rename_roles(spark):
+    # Made-up chats.
+    records = ['{"messages":[{"role":"human","content":"a"},{"role":"gpt","content":"b"}]}',
+               '{"conversations":[{"from":"human","value":"a"},{"from":"gpt","value":"b"}]}']
+    done = chat.format_chats(spark.createDataFrame([(r,) for r in records], "record string"))
+    rows = done.select("layout", chat.read_turns(F.col("formatted")).alias("turns"),
+                       chat.loss_text(F.col("segments")).alias("learned")).collect()
+    assert {r.layout: ([t.role for t in r.turns], r.learned) for r in rows} == {
+        "messages": (["human", "gpt"], ""), "conversations": (["user", "assistant"], "b")}
