@@ -146,6 +146,19 @@ def test_leaks_verbatim_and_paraphrased(spark):
     assert decontaminate.common_length([1, 2, 3, 2, 5], [2, 3, 9, 5, 2]) == 3
 
 
+def test_leaks_whose_rare_words_changed(spark):
+    common, rare = words(60, 20), words(61, 10)
+    item = [w for i, w in enumerate(rare) for w in (common[2 * i], common[2 * i + 1], w)]
+    # The frequent words stay in order, while most of those that carry the item's weight are others.
+    leak = [w if w in common or w in rare[-2:] else other for w, other in zip(item, words(62, 30))]
+    draw = random.Random(1)
+    rows = [(i, " ".join([*draw.sample(common, 9), *words(i, 90)])) for i in range(60)]
+    rows.append((100, " ".join([*words(64, 50), *leak, *words(65, 70)])))
+    docs = spark.createDataFrame([(i, t, "en", 1) for i, t in rows], DOCS)
+    bench = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(words(72, 30)))], "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(docs, bench).collect()} == {(100, 1)}
+
+
 def test_leaks_of_one_text_under_many_ids(spark):
     text = " ".join(words(40, 30))
     docs = spark.createDataFrame([(i, " ".join(words(i, 90)), "en", 1) for i in range(39)] + [(100, f"before {text} after", "en", 1)], DOCS)
