@@ -184,6 +184,20 @@ def test_text_pca_settles_on_many_columns(spark):
     assert np.all(np.abs(got / (exact[:20] / live.sum()) - 1) < 1e-4)
 
 
+def test_singular_vectors_match_numpy_in_few_passes(spark):
+    draw = np.random.default_rng(5)
+    full = np.where(draw.random((300, 160)) < 0.1, draw.random((300, 160)), 0.0)
+    rows = spark.createDataFrame([(160, np.flatnonzero(x).tolist(), x[x != 0].tolist()) for x in full],
+                                 "size int, indices array<int>, values array<double>")
+    spark.sparkContext.setJobGroup("singular-vectors", "passes over the rows")
+    basis, values = embed.svd_basis(rows, k=20)
+    passes = len(spark.sparkContext.statusTracker().getJobIdsForGroup("singular-vectors"))
+    spark.sparkContext.setJobGroup("other", "")
+    _, exact, vectors = np.linalg.svd(full)
+    assert np.allclose(values, exact[:20]) and np.allclose(np.abs((basis * vectors[:20].T).sum(0)), 1, atol=1e-6)
+    assert 0 < passes <= embed.MOST_PASSES + 5
+
+
 def test_curves_are_exact_for_many_groups(spark, tmp_path):
     rng = np.random.default_rng(11)
     rows = []
