@@ -61,6 +61,18 @@ def test_level_table_modes_and_rare_levels(spark):
     assert not got["c"].kept and got["b"].kept
 
 
+def test_scattered_training_rows_are_packed_for_the_fits(spark):
+    rows = [(f"k{i:03d}", i % 2, float(i), "ab"[i % 3 > 0]) for i in range(300)]
+    train = spark.createDataFrame(rows, "row_key string, label int, x double, kind string").repartition(12)
+    enc = preprocess.fit_encoding(train, ["x"], ["kind"])
+    packed = classify.rows_to_fit(train, enc, ["row_key", "label"])
+    # Every iteration of a fit starts a task for each partition.
+    assert packed.rdd.getNumPartitions() == 1
+    assert sorted((r.row_key, r.label) for r in packed.collect()) == [(r[0], r[1]) for r in rows]
+    models = [classify.fit_encoded_logistic(packed, c, 0.0, weighted=True) for c in (0.1, 1.0)]
+    assert abs(models[0].coefficients[0]) < abs(models[1].coefficients[0])
+
+
 def _brute_vote(train_x, train_y, q, k):
     d = np.sqrt(((train_x - q) ** 2).sum(1))
     order = np.argsort(d, kind="stable")[:k]
