@@ -105,3 +105,13 @@ def test_logistic_solves_the_weighted_penalised_objective(spark, root, l1_ratio,
         active = np.abs(beta) > 1e-8
         assert np.max(np.abs(grad[active] + np.sign(beta[active]))) < 1e-3
         assert np.all(np.abs(grad[~active]) <= 1.0 + 1e-3)
+
+
+def test_algorithms_share_encoded_rows_and_forests_grow_the_same_trees(spark, root, monkeypatch):
+    monkeypatch.setattr(models, "FOREST_TREES", 3)
+    enc, train, test = models.encode_regression(models.regression_rows(spark, root), *models.REGRESSION_SETS["structured"])
+    plain = models._regressor("random_forest", train).setCacheNodeIds(False).fit(train)
+    forest, pred = models.fit_encoded_regression(train, test, "random_forest")
+    assert forest.toDebugString.split("\n", 1)[1] == plain.toDebugString.split("\n", 1)[1]
+    _, ridge = models.fit_encoded_regression(train, test, "ridge")
+    assert pred.count() == ridge.count() == test.count() > 0
