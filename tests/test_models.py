@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -124,6 +125,19 @@ def test_neighbour_search_skips_far_groups(spark):
     assert classify.reachable_groups(homed, centres, groups, 5).count() < 0.4 * len(groups) * len(asked)
 
 
+def test_distances_of_very_many_pairs_take_little_memory():
+    q, t = np.random.default_rng(1).normal(size=(256, 90)), np.random.default_rng(2).normal(size=(2048, 90))
+    rows, cols = np.divmod(np.arange(len(q) * len(t)), len(t))
+    tracemalloc.start()
+    found = classify._distance_kernel()(q, t, rows, cols)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # The differences of all pairs would take 377 MB.
+    assert peak < 100e6
+    some = [0, 1, 70_000, len(rows) - 1]
+    assert np.allclose(found[some], [np.linalg.norm(q[rows[i]] - t[cols[i]]) for i in some])
+
+
 def _brute_tfidf(docs):
     stop = set(StopWordsRemover.loadDefaultStopWords("english"))
     terms = {}
