@@ -135,12 +135,13 @@ def feature_histograms(spark: SparkSession, root: str) -> DataFrame:
 
 def best_models(spark: SparkSession, root: str) -> DataFrame:
     """Winning model per metric and a leaderboard, from a metrics table."""
-    scores = rule_scores(spark, root)
+    # Metrics and both curves read the scores, and every criterion reads the metrics.
+    scores = cut_lineage(rule_scores(spark, root).select("by", "label", "score"))
     metrics = evaluate.classification_metrics(scores)
     auc = evaluate.roc_curve(scores).groupBy("by").agg(F.first("auc").alias("roc_auc"))
     ap = evaluate.pr_curve(scores).groupBy("by").agg(F.first("ap").alias("ap"))
     table = metrics.join(auc, "by", "left").join(ap, "by", "left").withColumnRenamed("by", "model")
-    return evaluate_best(table)
+    return evaluate_best(cut_lineage(table))
 
 
 def evaluate_best(table: DataFrame) -> DataFrame:
