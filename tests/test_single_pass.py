@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from eventlens.operators import embed
 from eventlens.plans import evaluate, features, models
 
 
@@ -40,3 +41,14 @@ def test_modelling_rows_derive_events_once(spark, monkeypatch):
     found = {r.event_id: r for r in models.modelling_rows(spark, "").collect()}
     assert found["8"].past_attacks_7d == 7 and found["8"].days_since_last_attack == 1
     assert seen.value == len(rows)
+
+
+def test_term_weights_stay_with_their_documents(spark):
+    # Made-up report texts for the test.
+    docs = spark.createDataFrame([(str(i), f"Drone strike near port {i % 3}") for i in range(9)] + [("none", None)],
+                                 "row_key string, text string")
+    docs, seen = _counted(spark, docs)
+    weights, _ = embed.tfidf(docs)
+    assert weights.select("row_key").distinct().count() == 9 and seen.value == 10
+    # A window over documents would shuffle every weight.
+    assert "Window" not in weights._jdf.queryExecution().sparkPlan().toString()
