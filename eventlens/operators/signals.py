@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.geo import in_map_box
 from eventlens.operators.scan import running_sums
+from eventlens.session import cut_lineage
 
 # One-sided normal quantile from which a cell counts as a hotspot.
 HOTSPOT_Z = 1.96
@@ -74,13 +75,16 @@ def match_news(events: DataFrame, articles: DataFrame) -> DataFrame:
         "event_date", "place", F.coalesce(longest["word"], F.lit("")).alias("word"),
         F.explode(F.sequence("event_date", F.date_add("event_date", REPORTED_WITHIN_DAYS))).alias("day"))
     # A place of signs alone has no word; it is looked for in all texts of its days.
-    texts = (articles.filter("urgency_hits > 0")
-             .select("link", "feed", "ts", F.col("event_date").alias("day"), F.explode(F.array("title", "summary")).alias("text"))
-             .withColumn("text", compared_form("text")).filter("text is not null").distinct()
-             .withColumn("word", F.explode(F.array_distinct(F.concat(words("text"), F.array(F.lit("")))))))
+    texts = cut_lineage(
+        articles.filter("urgency_hits > 0")
+        .select("link", "feed", "ts", F.col("event_date").alias("day"), F.explode(F.array("title", "summary")).alias("text"))
+        .withColumn("text", compared_form("text")).filter("text is not null").distinct()).withColumn("hash", F.xxhash64("text"))
+    # Words meet places by the hash of their text, so that texts aren't copied for each word.
+    named = (texts.select("day", "hash", F.explode(F.array_distinct(F.concat(words("text"), F.array(F.lit(""))))).alias("word"))
+             .join(sought, ["day", "word"]).select("event_date", "place", "day", "hash").distinct())
     name = F.regexp_replace("place", r"([^\p{L}\p{N}\s])", r"\\$1")
     whole = F.concat(F.lit(f"(?<!{WORD_CHARACTER})"), name, F.lit(f"(?!{WORD_CHARACTER})"))
-    reported = (sought.join(texts, ["day", "word"]).filter(F.contains("text", "place") & F.regexp("text", whole))
+    reported = (named.join(texts, ["day", "hash"]).filter(F.contains("text", "place") & F.regexp("text", whole))
                 .groupBy("event_date", "place").agg(F.count_distinct("link").alias("articles"),
                                                      F.count_distinct("feed").alias("feeds"), F.min("ts").alias("first_reported")))
     return (places.join(reported, ["event_date", "place"], "left")

@@ -39,3 +39,15 @@ def test_places_are_named_by_whole_words_only(spark):
     first = found["tel marom"]
     assert (first.attacks, first.lethal, first.articles, first.feeds, first.first_reported.day) == (1, True, 2, 1, 6)
     assert (found["qal'a (north)"].articles, found["qal'a (north)"].lethal) == (1, False)
+
+
+def test_texts_are_not_copied_for_each_of_their_words(spark):
+    found = signals.match_news(spark.createDataFrame([], EVENTS), spark.createDataFrame([], ARTICLES))
+    left, by_word = [found._jdf.queryExecution().analyzed()], []
+    while left:
+        node = left.pop()
+        sides = [node.children().apply(i) for i in range(node.children().size())]
+        left += sides
+        if node.nodeName() == "Join" and "word#" in node.condition().toString():
+            by_word += [side.output().mkString(" ") for side in sides]
+    assert len(by_word) == 2 and not any("text#" in columns for columns in by_word)
