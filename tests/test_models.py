@@ -125,6 +125,27 @@ def test_neighbour_search_skips_far_groups(spark):
     assert classify.reachable_groups(homed, centres, groups, 5).count() < 0.4 * len(groups) * len(asked)
 
 
+def test_search_of_packed_blocks_keeps_only_the_nearest_rows(spark, monkeypatch):
+    monkeypatch.setattr(classify, "PACKED_ROWS", 50)
+    draw = np.random.default_rng(8)
+    # Few distinct values, so that many rows are equally far.
+    points, asked = draw.integers(0, 4, size=(400, 3)).astype(float), draw.integers(0, 4, size=(30, 3)).astype(float)
+    train = spark.createDataFrame([(f"t{i:03d}", i % 2, x.tolist()) for i, x in enumerate(points)],
+                                  "row_key string, label int, x array<double>")
+    test = spark.createDataFrame([(f"q{i:02d}", 9.0, x.tolist()) for i, x in enumerate(asked)],
+                                 "row_key string, reach double, x array<double>")
+    # One task reads all eight blocks.
+    rows = classify._searched_blocks(test, len(asked), train, len(points), 5).collect()
+    assert len(rows) == 5 * len(asked)
+    found = {r.row_key: r.neighbours for r in
+             classify._nearest_groups(train, test, 5, len(points), 50, groups_a_row=0).collect()}
+    for i, x in enumerate(asked):
+        distances = np.sqrt(((points - x) ** 2).sum(1))
+        wanted = [(distances[j], f"t{j:03d}", j % 2) for j in np.lexsort((np.arange(400), distances))[:5]]
+        assert [tuple(n) for n in found[f"q{i:02d}"]] == wanted
+        assert sorted((r.d, r.nkey, r.label) for r in rows if r.row_key == f"q{i:02d}") == wanted
+
+
 def test_distances_of_very_many_pairs_take_little_memory():
     q, t = np.random.default_rng(1).normal(size=(256, 90)), np.random.default_rng(2).normal(size=(2048, 90))
     rows, cols = np.divmod(np.arange(len(q) * len(t)), len(t))
